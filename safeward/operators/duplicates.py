@@ -50,35 +50,35 @@ def duplicate_keys(incidents: DataFrame) -> DataFrame:
 
 
 def _family_rows(keys: DataFrame) -> DataFrame:
-    parts = []
+    """All candidate rows of the four families, from one pass over ``keys``.
+
+    Each incident becomes up to ten rows ``(fam, p, k1, k2, t, id, is_query)``:
+    one per family it can take part in, and for the "within a day" families one
+    per day offset, where only the copy on its own day is a query.
+    """
+    l, c, d = F.col("l"), F.col("c"), F.col("d")
+    options = []
     for fam, use_l, use_c, near in _FAMILIES:
         cond = F.lit(True)
         if use_l:
-            cond = cond & F.col("l").isNotNull()
+            cond = cond & l.isNotNull()
         if use_c:
-            cond = cond & F.col("c").isNotNull()
-        if near:
-            cond = cond & F.col("d").isNotNull()
-        rows = keys.filter(cond).select(
-            F.lit(fam).alias("fam"), "p", "id",
-            (F.col("l") if use_l else F.lit(0).cast("long")).alias("k1"),
-            (F.col("c") if use_c else F.lit("")).alias("k2"),
-            F.col("d").alias("own_day"),
-        )
+            cond = cond & c.isNotNull()
         if near:
-            rows = (
-                rows.withColumn("shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-                .withColumn("t", F.col("own_day") + F.col("shift"))
-                .withColumn("is_query", F.col("shift") == 0)
-                .drop("shift")
-            )
-        else:
-            rows = rows.withColumn("t", F.lit(0)).withColumn("is_query", F.lit(True))
-        parts.append(rows.drop("own_day"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            cond = cond & d.isNotNull()
+        for shift in ((-1, 0, 1) if near else (None,)):
+            options.append(F.when(cond, F.struct(
+                F.lit(fam).alias("fam"),
+                (l if use_l else F.lit(0).cast("long")).alias("k1"),
+                (c if use_c else F.lit("")).alias("k2"),
+                ((d + F.lit(shift)) if near else F.lit(0)).alias("t"),
+                F.lit(shift in (0, None)).alias("is_query"),
+            )))
+    return (
+        keys.select("p", "id", F.explode(
+            F.filter(F.array(*options), lambda o: o.isNotNull())).alias("o"))
+        .select("o.fam", "p", "o.k1", "o.k2", "o.t", "id", "o.is_query")
+    )
 
 
 def best_partners(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Largest row count a side may have to be broadcast explicitly.
 BROADCAST_MAX_ROWS = 2_000_000
+#: Largest dimension whose key lookup (two 64-bit columns) is broadcast.
+LOOKUP_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -33,6 +35,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan is narrower than the cluster.
+
+    A file written as a single row group is read by one task, which would
+    leave every other core idle through the row-wise parsing. When the input
+    already has at least as many partitions as the cluster has cores (as any
+    large table does) the frame is returned unchanged. The hash partitioning
+    on ``key`` is the one the following de-duplication needs anyway, so it
+    replaces that shuffle rather than adding one.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_lookup_key",
                   value_name: str = "_lookup_value") -> DataFrame:
     """One row per non-NULL lookup key, carrying the smallest ``value``.
@@ -54,11 +72,21 @@ def fill_from_lookup(df: DataFrame, target: str, needs: Column, probe_key: Colum
                      value_name: str = "_lookup_value") -> DataFrame:
     """Fill ``target`` from ``lookup`` on rows where ``needs`` holds.
 
-    Only rows that need a value and have a non-NULL probe key take part in the
-    join; the others are passed through untouched and unioned back. An existing
-    ``target`` is never overwritten.
+    With ``broadcast`` the lookup is shipped to every task and all rows go
+    through one broadcast hash join; rows with a NULL probe key simply find no
+    match. Otherwise only rows that need a value and have a non-NULL probe key
+    are shuffled for the join, and the others are passed through untouched and
+    unioned back, so no task receives every NULL key. An existing ``target``
+    is never overwritten.
     """
     cols = df.columns
+    if broadcast:
+        probed = df.withColumn(key_name, F.when(needs, probe_key))
+        return (
+            probed.join(F.broadcast(lookup), key_name, "left")
+            .withColumn(target, F.coalesce(F.col(target), F.col(value_name)))
+            .select(*cols)
+        )
     wanted = needs & probe_key.isNotNull()
     # Evaluate the predicate once per row so both branches agree even if it is
     # non-deterministic in some caller's expression.

@@ -32,15 +32,17 @@ def backfill_patient(incidents: DataFrame, patients_v2: DataFrame,
                      width: int = rules.MRN_WIDTH) -> DataFrame:
     """Fill a NULL ``patient_id`` from the typed patient key and the repaired MRNs.
 
-    The register grows with the data, so the lookup is a shuffle join; only the
-    incidents that lack an id and have a usable key are shuffled for it.
+    The register grows with the data. While it is small (a bounded probe of
+    the register itself) the lookup is broadcast; beyond that it is a shuffle
+    join in which only the incidents that lack an id and have a usable key
+    take part.
     """
     return joins.fill_from_lookup(
         incidents, "patient_id",
         needs=F.col("patient_id").isNull(),
         probe_key=patient_key_probe(F.col(key_col), width),
         lookup=mrn_lookup(patients_v2, width),
-        broadcast=False,
+        broadcast=joins.is_small(patients_v2, joins.LOOKUP_BROADCAST_MAX_ROWS),
     )
 
 

@@ -38,12 +38,14 @@ def next_greater(rows: DataFrame, group: Sequence[str], id_col: str = "id",
     """
     keys = list(group)
     bucketed = rows.withColumn("_bucket", F.shiftright(F.col(id_col), bucket_bits))
-    within = bucketed.withColumn(
+    # One shuffle on (group, bucket) feeds the window, the per-bucket minimum
+    # and the final join, which all need exactly that partitioning.
+    windowed = bucketed.withColumn(
         "_within",
         F.lead(id_col).over(Window.partitionBy(*keys, "_bucket").orderBy(id_col)),
-    ).filter(F.col(query_col))
+    )
     next_bucket = (
-        bucketed.groupBy(*keys, "_bucket").agg(F.min(id_col).alias("_bucket_min"))
+        windowed.groupBy(*keys, "_bucket").agg(F.min(id_col).alias("_bucket_min"))
         .withColumn(
             "_next_bucket_min",
             F.lead("_bucket_min").over(Window.partitionBy(*keys).orderBy("_bucket")),
@@ -51,7 +53,8 @@ def next_greater(rows: DataFrame, group: Sequence[str], id_col: str = "id",
         .drop("_bucket_min")
     )
     return (
-        within.join(next_bucket, keys + ["_bucket"], "left")
+        windowed.filter(F.col(query_col))
+        .join(next_bucket, keys + ["_bucket"], "left")
         .withColumn(out, F.coalesce("_within", "_next_bucket_min"))
         .drop("_bucket", "_within", "_next_bucket_min")
     )

@@ -336,3 +336,131 @@ def approx_distinct_patients_by_department(spark, root):
 def action_completion_time(spark, root):
     ws = _ws(spark, root)
     return scorecards.action_completion_time(ws.action_facts(), ws.staff())
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from ..sources.tables import scratch_root
+    root = scratch_root(spark, purpose)
+    return f"{root}/data", f"{root}/_checkpoint"
+
+
+def stream_incident_intake(spark, root):
+    """Stream the raw reports through intake cleaning and read back the appended table."""
+    from ..streaming import intake
+    from ..sources.tables import table_path
+    ws = _ws(spark, root)
+    sink, ckpt = _stream_dirs(spark, "stream_incident_intake")
+    intake.incident_intake(spark, table_path(root, "raw_incidents"), ws.patients_v2,
+                           ws.locations(), sink, ckpt).awaitTermination()
+    return intake.read_intake(spark, sink)
+
+
+def stream_daily_volume(spark, root):
+    from ..streaming import intake
+    from ..sources.tables import table_path
+    store, ckpt = _stream_dirs(spark, "stream_daily_volume")
+    intake.daily_volume_stream(spark, table_path(root, "raw_incidents"), store,
+                               ckpt).awaitTermination()
+    return intake.read_daily_volume(spark, store)
+
+
+def stream_spike_alerts(spark, root):
+    from ..streaming import intake
+    from ..sources.tables import table_path
+    store, ckpt = _stream_dirs(spark, "stream_spike_alerts")
+    alerts = f"{store}/_alerts"
+    intake.daily_volume_stream(spark, table_path(root, "raw_incidents"), store, ckpt,
+                               alerts=alerts).awaitTermination()
+    return intake.read_alerts(spark, alerts)
+
+
+def stream_action_intake(spark, root):
+    from ..streaming import intake
+    from ..sources.tables import table_path
+    sink, ckpt = _stream_dirs(spark, "stream_action_intake")
+    intake.action_intake(spark, table_path(root, "raw_actions"), table_path(root, "raw_incidents"),
+                         sink, ckpt).awaitTermination()
+    return intake.read_actions(spark, sink)
+
+
+def stream_duplicate_marking(spark, root):
+    from ..streaming import intake
+    from ..sources.tables import table_path
+    ws = _ws(spark, root)
+    sink, ckpt = _stream_dirs(spark, "stream_duplicate_marking")
+    intake.duplicate_marking(spark, table_path(root, "raw_incidents"), ws.patients_v2,
+                             ws.locations(), sink, ckpt).awaitTermination()
+    return intake.read_marks(spark, sink)
+
+
+# --- stored tables ------------------------------------------------------------------------
+
+
+def load_raw_tables(spark, root):
+    """Validate and store typed copies of the six raw tables; profile each."""
+    from ..sources.tables import scratch_root
+    from . import store
+    return store.load_raw_tables(spark, root, scratch_root(spark, "load_raw_tables"))
+
+
+def rebuild_clean_tables(spark, root):
+    """Rebuild the stored patient, incident and action tables end to end."""
+    from ..sources.tables import scratch_root
+    from . import store
+    return store.rebuild_clean_tables(spark, root, scratch_root(spark, "rebuild_clean_tables"))
+
+
+def publish_report_pack(spark, root):
+    """Rebuild the clean tables and write each of the twenty-nine reports to its folder."""
+    from ..sources.tables import scratch_root
+    from . import store
+    return store.publish_report_pack(spark, root, scratch_root(spark, "publish_report_pack"))
+
+
+# --- sampling and learned models ----------------------------------------------------------
+
+
+def sample_incidents_for_review(spark, root, seed: int = 20240901):
+    """A reproducible audit sample: 10% of high and critical incidents, 2% of the rest."""
+    from ..operators import sampling
+    inc = _ws(spark, root).incidents("parsed").select("incident_id", "severity")
+    return sampling.stratified_sample(inc, "incident_id", "severity",
+                                      {"high": 0.10, "critical": 0.10}, 0.02, seed)
+
+
+def _described(ws: Workspace) -> DataFrame:
+    raw = ws.raw("raw_incidents").select("incident_id", "description").dropDuplicates(
+        ["incident_id"])
+    return ws.incidents("parsed").select(
+        "incident_id", "category", "category_flag", "severity", "severity_flag").join(
+        raw, "incident_id")
+
+
+def category_classifier(spark, root):
+    """Predict the category of every described incident from its description."""
+    from ..functions import rules
+    from ..operators import models
+    df = _described(_ws(spark, root)).withColumn(
+        "label", F.when(F.col("category_flag").isNull(), F.col("category")))
+    return models.train_text_classifier(df, "description", "label", rules.CATEGORIES,
+                                        models.default_holdout(), "predicted_category")
+
+
+def severity_classifier(spark, root):
+    """Predict the severity of every described incident, missing severities included."""
+    from ..functions import rules
+    from ..operators import models
+    df = _described(_ws(spark, root)).withColumn(
+        "label", F.when(F.col("severity_flag").isNull(), F.col("severity")))
+    return models.train_text_classifier(df, "description", "label", rules.SEVERITIES,
+                                        models.default_holdout(), "predicted_severity")
+
+
+def overdue_risk_model(spark, root):
+    """Score pending follow-up actions by their learned risk of finishing late."""
+    from ..operators import models
+    ws = _ws(spark, root)
+    return models.late_risk(ws.action_facts(), ws.incidents("parsed"), ws.staff())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import cleaning, duplicates, lifecycle, linking
+from ..operators import cleaning, duplicates, joins, lifecycle, linking
 from ..sources.schemas import ACTION_COLUMNS, INCIDENT_COLUMNS, PATIENTS
 
 _FACT_COLUMNS = (
@@ -33,12 +33,13 @@ def repair_patients(patients: DataFrame, width: int = rules.MRN_WIDTH) -> DataFr
     )
 
 
-def incident_facts(raw_incidents: DataFrame) -> DataFrame:
-    """One row per distinct incident id with every row-wise clean column.
+def incident_rows(raw_incidents: DataFrame) -> DataFrame:
+    """Every row-wise clean column of each raw report row (copies not removed).
 
     Also carries the typed patient and location keys for the back-fill and
     ``no_harm`` (the description mentions no harm), which the severity check
-    needs after the free text itself has been dropped.
+    needs after the free text itself has been dropped. Works on batch and
+    streaming frames alike.
     """
     df = raw_incidents.select(
         "incident_id", "event_ts", "reported_ts", "patient_id", "patient_key_raw",
@@ -49,7 +50,13 @@ def incident_facts(raw_incidents: DataFrame) -> DataFrame:
     df = cleaning.standardize_severity(df)
     df = cleaning.classify_by_keywords(df)
     df = df.withColumn("no_harm", cleaning.contains_phrase(F.col("description")))
-    return df.select(*_FACT_COLUMNS).dropDuplicates(["incident_id"])
+    return df.select(*_FACT_COLUMNS)
+
+
+def incident_facts(raw_incidents: DataFrame) -> DataFrame:
+    """One row per distinct incident id with every row-wise clean column."""
+    spread = joins.spread_by_key(raw_incidents, "incident_id")
+    return incident_rows(spread).dropDuplicates(["incident_id"])
 
 
 def link_incidents(facts: DataFrame, patients_v2: DataFrame, locations: DataFrame) -> DataFrame:
@@ -69,9 +76,9 @@ def build_incidents(raw_incidents: DataFrame, patients: DataFrame, locations: Da
     return marked.select(*cols)
 
 
-def action_facts(raw_actions: DataFrame,
-                 as_of: str | _dt.date | None = rules.DEFAULT_AS_OF) -> DataFrame:
-    """One row per distinct action id with parsed dates, status and overdue class."""
+def action_rows(raw_actions: DataFrame,
+                as_of: str | _dt.date | None = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Parsed dates, status and overdue class of each raw action row (batch or stream)."""
     df = raw_actions.select(
         "action_id", "incident_id", F.col("assigned_staff_id").alias("staff_id"),
         "due_date", "completed_on", F.col("status").alias("raw_status"),
@@ -79,9 +86,14 @@ def action_facts(raw_actions: DataFrame,
     df = cleaning.parse_dates(df, {"due_date": "due_date", "completed_on": "completed_date"})
     df = lifecycle.derive_status(df, "completed_date", "raw_status", "status")
     df = lifecycle.derive_overdue(df, as_of)
-    return df.select(*[c for c in ACTION_COLUMNS if c != "orphan_flag"]).dropDuplicates(
-        ["action_id"]
-    )
+    return df.select(*[c for c in ACTION_COLUMNS if c != "orphan_flag"])
+
+
+def action_facts(raw_actions: DataFrame,
+                 as_of: str | _dt.date | None = rules.DEFAULT_AS_OF) -> DataFrame:
+    """One row per distinct action id with parsed dates, status and overdue class."""
+    spread = joins.spread_by_key(raw_actions, "action_id")
+    return action_rows(spread, as_of).dropDuplicates(["action_id"])
 
 
 def build_actions(raw_actions: DataFrame, incidents: DataFrame,

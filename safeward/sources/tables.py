@@ -86,26 +86,47 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def _pointer(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
+    text = _read_text(spark, f"{root.rstrip('/')}/{name}/_CURRENT")
+    if not text:
+        return None
+    version, _, tag = text.partition(" ")
+    return version, tag
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the committed version of stored table ``name``, or None."""
-    version = _read_text(spark, f"{root.rstrip('/')}/{name}/_CURRENT")
-    return None if not version else f"{root.rstrip('/')}/{name}/{version}"
+    ptr = _pointer(spark, root, name)
+    return None if ptr is None else f"{root.rstrip('/')}/{name}/{ptr[0]}"
+
 
+def current_tag(spark: SparkSession, root: str, name: str) -> str | None:
+    """The tag committed with the current version (for example a stream batch id)."""
+    ptr = _pointer(spark, root, name)
+    return None if ptr is None else ptr[1]
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
+
+def write_table(df: DataFrame, root: str, name: str, tag: str = "") -> str:
     """Replace stored table ``name`` under ``root`` with ``df``, as a whole.
 
     Returns the folder of the new version. Rerunning the same job writes an
-    identical new version; readers never see a half-written one.
+    identical new version; readers never see a half-written one. ``tag`` is
+    recorded with the version in the same atomic step.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
     target = f"{root.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(target)
-    _write_text_atomically(spark, f"{root.rstrip('/')}/{name}/_CURRENT", version)
+    _write_text_atomically(spark, f"{root.rstrip('/')}/{name}/_CURRENT",
+                           f"{version} {tag}".strip())
     return target
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read the committed version of stored table ``name``."""
