@@ -62,10 +62,10 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     Counted as all rows minus distinct non-NULL keys; the keys are first
     reduced per value (map-side combined), so no value is gathered twice.
     """
-    per_key = df.groupBy(key).agg(F.count("*").alias("k"))
+    per_key = df.groupBy(key).agg(F.count("*").alias("_rows"))
     return per_key.agg(
-        F.coalesce(F.sum("k"), F.lit(0)).alias("rows_checked"),
-        (F.coalesce(F.sum("k"), F.lit(0))
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_checked"),
+        (F.coalesce(F.sum("_rows"), F.lit(0))
          - F.count(F.when(F.col(key).isNotNull(), F.lit(1)))).alias("violations"),
     )
 

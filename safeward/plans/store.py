@@ -30,11 +30,11 @@ from . import pipeline, reports, scorecards
 def raw_table_profile(df: DataFrame, name: str) -> DataFrame:
     """``rows_read``, ``distinct_rows``, ``null_keys`` and ``repeated_keys`` of one table."""
     key = df.columns[0]
-    per_key = df.groupBy(key).agg(F.count("*").alias("k"))
+    per_key = df.groupBy(key).agg(F.count("*").alias("_rows"))
     keys = per_key.agg(
-        F.coalesce(F.sum("k"), F.lit(0)).alias("rows_read"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("k"))), F.lit(0)).alias("null_keys"),
-        F.count_if(F.col(key).isNotNull() & (F.col("k") > 1)).alias("repeated_keys"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_keys"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("repeated_keys"),
     )
     distinct = df.distinct().agg(F.count("*").alias("distinct_rows"))
     # Both sides are single-row aggregates; tag them and aggregate once more
