@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import checkpoint_base
+
 MAX_ROUNDS = 64
 
 
@@ -45,6 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

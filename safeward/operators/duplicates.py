@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import checkpoint_base
 from . import components, successor
 
 # Candidate families: (name, uses location, uses category, date within a day).
@@ -52,9 +53,10 @@ def duplicate_keys(incidents: DataFrame) -> DataFrame:
 def _family_rows(keys: DataFrame) -> DataFrame:
     """All candidate rows of the four families, from one pass over ``keys``.
 
-    Each incident becomes up to ten rows ``(fam, p, k1, k2, t, id, is_query)``:
+    Each incident becomes up to ten rows ``(p, k1, k2, g, id, fam, is_query)``:
     one per family it can take part in, and for the "within a day" families one
-    per day offset, where only the copy on its own day is a query.
+    per day offset, where only the copy on its own day is a query. ``g`` packs
+    the family and the target day into one 64-bit key.
     """
     l, c, d = F.col("l"), F.col("c"), F.col("d")
     options = []
@@ -77,14 +79,28 @@ def _family_rows(keys: DataFrame) -> DataFrame:
     return (
         keys.select("p", "id", F.explode(
             F.filter(F.array(*options), lambda o: o.isNotNull())).alias("o"))
-        .select("o.fam", "p", "o.k1", "o.k2", "o.t", "id", "o.is_query")
+        .select("p", "o.k1", "o.k2",
+                ((F.col("o.fam").cast("long") * F.lit(1 << 33))
+                 + F.col("o.t").cast("long")).alias("g"),
+                "id", "o.fam", "o.is_query")
     )
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise the narrow scoring keys once in the checkpoint folder.
+
+    The keys feed several shuffles; reading them back avoids recomputing the
+    cleaning and back-fills for each, and a lost executor then costs only the
+    stages after this point.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def best_partners(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS) -> DataFrame:
     """``(incident_id, duplicate_of_incident_id, match_score)`` for every marked incident."""
-    rows = _family_rows(duplicate_keys(incidents))
-    nxt = successor.next_greater(rows, ["fam", "p", "k1", "k2", "t"], bucket_bits=bucket_bits)
+    rows = _family_rows(_cut(duplicate_keys(incidents)))
+    nxt = successor.next_greater(rows, ["p", "k1", "k2", "g"], bucket_bits=bucket_bits)
     per_incident = (
         nxt.filter(F.col("next_id").isNotNull())
         .groupBy("id")
@@ -142,7 +158,7 @@ def _stars(members: DataFrame, group: list[str]) -> DataFrame:
 
 def duplicate_edges(incidents: DataFrame) -> DataFrame:
     """Edges whose connected components equal those of the pairs scoring two or more."""
-    keys = duplicate_keys(incidents)
+    keys = _cut(duplicate_keys(incidents))
     same_lc = keys.filter(F.col("l").isNotNull() & F.col("c").isNotNull())
     near_l = _day_runs(keys.filter(F.col("l").isNotNull() & F.col("d").isNotNull()), ["p", "l"])
     near_c = _day_runs(keys.filter(F.col("c").isNotNull() & F.col("d").isNotNull()), ["p", "c"])

@@ -58,7 +58,7 @@ def train_text_classifier(df: DataFrame, text_col: str, label_col: str, labels:
     )
     model = Pipeline(stages=_text_features(text_col, num_features) + [
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=30, family="multinomial"),
+                           elasticNetParam=0.0, maxIter=15, family="multinomial"),
     ]).fit(train)
     scored = model.transform(data)
     names = F.array(*[F.lit(v) for v in labels])

@@ -3,17 +3,16 @@
 For every query row the operator finds the smallest id of its group that is
 greater than its own. A plain ``lead`` over a window partitioned by the group
 would need each group in a single task, which fails when one key holds a large
-share of all rows. Instead the ids are cut into fixed-width buckets:
-
-1. ``lead`` within ``(group, bucket)`` answers every row except the last of its
-   bucket; such a partition never holds more than ``2**bucket_bits`` rows.
-2. For the last row, the answer is the smallest id of the next non-empty
-   bucket of the group: one row per ``(group, bucket)`` is aggregated (map-side
-   combined) and ``lead`` runs over those, at most ``id range / 2**bucket_bits``
-   rows per group.
-
-Both levels stay bounded however skewed the groups are, and the work is a few
-shuffles of narrow rows.
+share of all rows. Instead the ids are cut into fixed-width buckets and the
+window is partitioned by ``(group, bucket)``, so no window partition holds
+more than ``2**bucket_bits`` rows.
+
+The last row of a bucket needs the smallest id of the group's next non-empty
+bucket. The first id of every bucket is aggregated (map-side combined, one row
+per group and bucket) and, with a ``lead`` over those few rows, becomes a
+*sentinel* row added to the previous bucket. The sentinel's id is larger than
+every id of the bucket it joins, so one ``lead`` over the bucket, sentinel
+included, answers every query row; nothing is joined back.
 """
 
 from __future__ import annotations
@@ -38,23 +37,18 @@ def next_greater(rows: DataFrame, group: Sequence[str], id_col: str = "id",
     """
     keys = list(group)
     bucketed = rows.withColumn("_bucket", F.shiftright(F.col(id_col), bucket_bits))
-    # One shuffle on (group, bucket) feeds the window, the per-bucket minimum
-    # and the final join, which all need exactly that partitioning.
-    windowed = bucketed.withColumn(
-        "_within",
-        F.lead(id_col).over(Window.partitionBy(*keys, "_bucket").orderBy(id_col)),
-    )
-    next_bucket = (
-        windowed.groupBy(*keys, "_bucket").agg(F.min(id_col).alias("_bucket_min"))
-        .withColumn(
-            "_next_bucket_min",
-            F.lead("_bucket_min").over(Window.partitionBy(*keys).orderBy("_bucket")),
-        )
-        .drop("_bucket_min")
+    sentinels = (
+        bucketed.groupBy(*keys, "_bucket").agg(F.min(id_col).alias("_first"))
+        .withColumn("_next_first",
+                    F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")))
+        .filter(F.col("_next_first").isNotNull())
+        .select(*keys, "_bucket", F.col("_next_first").alias(id_col),
+                F.lit(False).alias(query_col))
     )
+    window = Window.partitionBy(*keys, "_bucket").orderBy(id_col)
     return (
-        windowed.filter(F.col(query_col))
-        .join(next_bucket, keys + ["_bucket"], "left")
-        .withColumn(out, F.coalesce("_within", "_next_bucket_min"))
-        .drop("_bucket", "_within", "_next_bucket_min")
+        bucketed.unionByName(sentinels, allowMissingColumns=True)
+        .withColumn(out, F.lead(id_col).over(window))
+        .filter(F.col(query_col))
+        .drop("_bucket")
     )

@@ -11,6 +11,7 @@ and a job stopped half way leaves the previous version in place.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,13 +137,34 @@ def read_table(spark: SparkSession, root: str, name: str,
     return load_table(spark, path, schema) if schema is not None else spark.read.parquet(path)
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint folder, making sure ``DataFrame.checkpoint`` can use it.
+
+    The folder comes from the session's ``spark.checkpoint.dir`` (or one set on
+    the context); on a cluster it must name storage every executor can reach.
+    Only a local-mode session without one gets a fresh temporary folder, since
+    there the driver's disk is the whole cluster.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if sc.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="safeward-ckpt-")
+        sc.setCheckpointDir(base)
+        return base
+    raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
+
+
 def scratch_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
+    """A fresh folder under the session's checkpoint folder (see :func:`checkpoint_base`).
 
-    The setting is read from the session; it must name storage that every
-    executor can reach. Each call returns a new, empty location.
+    Each call returns a new, empty location.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+    base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/safeward/{purpose}/{uuid.uuid4().hex}"
