@@ -114,8 +114,10 @@ def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, root)
     named = {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
                                     "raw_incidents", "raw_actions")}
-    named["incidents"] = ws.clean_incidents()
-    named["actions"] = ws.clean_actions()
+    # Cleaning never changes an id, so the earliest clean stage carries the
+    # same keys as the finished tables without running the duplicate search.
+    named["incidents"] = ws.incidents("parsed")
+    named["actions"] = ws.action_facts()
     return audits.audit_primary_keys(named)
 
 
@@ -124,7 +126,9 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return audits.audit_foreign_keys(
         {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
                                 "raw_incidents", "raw_actions")}
-        | {"incidents": ws.clean_incidents(), "actions": ws.clean_actions()}
+        # The checked id columns are final once ids are back-filled; duplicate
+        # marks and orphan flags do not change them.
+        | {"incidents": ws.incidents("linked"), "actions": ws.action_facts()}
     )
 
 

@@ -152,7 +152,7 @@ def publish_report_pack(spark: SparkSession, src: str, out: str,
 
     Returns ``(report, row_count, path)`` read back from the written reports.
     """
-    rebuild_clean_tables(spark, src, out, as_of).collect()
+    rebuild_clean_tables(spark, src, out, as_of)  # writes eagerly; the counts are not needed
     inc = tables.read_table(spark, out, "incidents", INCIDENTS)
     act = tables.read_table(spark, out, "actions", ACTIONS)
     patients_v2 = tables.read_table(spark, out, "patients_v2", PATIENTS_V2)
