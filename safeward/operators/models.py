@@ -25,6 +25,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import checkpoint_base
+
 #: Held-out rows for measuring accuracy: every fifth incident id.
 def default_holdout(id_col: str = "incident_id") -> Column:
     return F.col(id_col) % 5 == 0
@@ -50,7 +52,14 @@ def train_text_classifier(df: DataFrame, text_col: str, label_col: str, labels:
     ``labels`` fixes the label vocabulary, so predictions are always one of
     them. Returns ``(id_col, out, in_training)``.
     """
-    data = df.filter(F.col(text_col).isNotNull()).withColumn("_holdout", holdout)
+    # Materialised once: the feature fit, the iterative training and the
+    # scoring each read it, and none of them should re-run the cleaning.
+    checkpoint_base(df.sparkSession)
+    data = (
+        df.filter(F.col(text_col).isNotNull())
+        .select(id_col, text_col, label_col, holdout.alias("_holdout"))
+        .checkpoint(eager=True)
+    )
     label_ix = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(label_col)) - 1
     train = (
         data.filter(F.col(label_col).isNotNull() & ~F.col("_holdout"))
