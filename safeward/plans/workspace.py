@@ -61,7 +61,7 @@ class Workspace:
         """
         if stage not in _STAGES:
             raise ValueError(f"stage must be one of {_STAGES}")
-        df = {"parsed": self.facts, "linked": self.linked, "marked": self.marked}[stage]
+        df = getattr(self, {"parsed": "facts", "linked": "linked", "marked": "marked"}[stage])
         cols = [c for c in INCIDENT_COLUMNS if c in df.columns]
         if stage == "parsed":
             cols = [c for c in cols if c not in ("patient_id", "location_id")]
