@@ -97,9 +97,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def best_partners(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS) -> DataFrame:
-    """``(incident_id, duplicate_of_incident_id, match_score)`` for every marked incident."""
-    rows = _family_rows(_cut(duplicate_keys(incidents)))
+def best_partners(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS,
+                  materialized: bool = False) -> DataFrame:
+    """``(incident_id, duplicate_of_incident_id, match_score)`` for every marked incident.
+
+    ``materialized`` says ``incidents`` is already stored or checkpointed, so
+    its keys need not be materialised again.
+    """
+    keys = duplicate_keys(incidents)
+    rows = _family_rows(keys if materialized else _cut(keys))
     nxt = successor.next_greater(rows, ["p", "k1", "k2", "g"], bucket_bits=bucket_bits)
     per_incident = (
         nxt.filter(F.col("next_id").isNotNull())
@@ -120,8 +126,10 @@ def mark_duplicates(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BI
     Only the lower id of a pair is marked; the relation is not made transitive
     and no row is removed.
     """
-    marks = best_partners(incidents, bucket_bits).drop("match_score")
-    base = incidents.drop("suspected_duplicate", "duplicate_of_incident_id")
+    # Checkpointed once: the search and the final join both read these rows,
+    # which are narrow typed columns, instead of re-running the cleaning.
+    base = _cut(incidents.drop("suspected_duplicate", "duplicate_of_incident_id"))
+    marks = best_partners(base, bucket_bits, materialized=True).drop("match_score")
     return (
         base.join(marks, "incident_id", "left")
         .withColumn("suspected_duplicate", F.col("duplicate_of_incident_id").isNotNull())
