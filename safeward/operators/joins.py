@@ -12,6 +12,8 @@ out of the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,15 +71,19 @@ def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_loo
 def fill_from_lookup(df: DataFrame, target: str, needs: Column, probe_key: Column,
                      lookup: DataFrame, broadcast: bool,
                      key_name: str = "_lookup_key",
-                     value_name: str = "_lookup_value") -> DataFrame:
+                     value_name: str = "_lookup_value",
+                     hot_keys: Sequence[object] = ()) -> DataFrame:
     """Fill ``target`` from ``lookup`` on rows where ``needs`` holds.
 
     With ``broadcast`` the lookup is shipped to every task and all rows go
     through one broadcast hash join; rows with a NULL probe key simply find no
     match. Otherwise only rows that need a value and have a non-NULL probe key
     are shuffled for the join, and the others are passed through untouched and
-    unioned back, so no task receives every NULL key. An existing ``target``
-    is never overwritten.
+    unioned back, so no task receives every NULL key. Probe values listed in
+    ``hot_keys`` (values many rows are known to share) skip the shuffle too:
+    the lookup holds one row per key, so their part of it has at most
+    ``len(hot_keys)`` rows and is broadcast. An existing ``target`` is never
+    overwritten.
     """
     cols = df.columns
     if broadcast:
@@ -93,13 +99,22 @@ def fill_from_lookup(df: DataFrame, target: str, needs: Column, probe_key: Colum
     tagged = df.withColumn("_needs_lookup", F.coalesce(wanted, F.lit(False)))
     todo = tagged.filter("_needs_lookup").withColumn(key_name, probe_key)
     rest = tagged.filter(~F.col("_needs_lookup")).select(*cols)
-    side = F.broadcast(lookup) if broadcast else lookup
-    filled = (
-        todo.join(side, key_name, "left")
-        .withColumn(target, F.coalesce(F.col(target), F.col(value_name)))
-        .select(*cols)
+    def fill(rows: DataFrame, side: DataFrame) -> DataFrame:
+        return (
+            rows.join(side, key_name, "left")
+            .withColumn(target, F.coalesce(F.col(target), F.col(value_name)))
+            .select(*cols)
+        )
+
+    if not hot_keys:
+        return fill(todo, lookup).unionByName(rest)
+    is_hot = F.col(key_name).isin(*hot_keys)
+    hot_side = F.broadcast(lookup.filter(is_hot))
+    return (
+        fill(todo.filter(~is_hot), lookup)
+        .unionByName(fill(todo.filter(is_hot), hot_side))
+        .unionByName(rest)
     )
-    return filled.unionByName(rest)
 
 
 def flag_missing_parent(df: DataFrame, key: str, parent_keys: DataFrame, out: str,

@@ -35,7 +35,8 @@ def backfill_patient(incidents: DataFrame, patients_v2: DataFrame,
     The register grows with the data. While it is small (a bounded probe of
     the register itself) the lookup is broadcast; beyond that it is a shuffle
     join in which only the incidents that lack an id and have a usable key
-    take part.
+    take part, and the one key many rows share (no digits typed) is matched
+    through a broadcast of its single lookup row instead of the shuffle.
     """
     return joins.fill_from_lookup(
         incidents, "patient_id",
@@ -43,6 +44,8 @@ def backfill_patient(incidents: DataFrame, patients_v2: DataFrame,
         probe_key=patient_key_probe(F.col(key_col), width),
         lookup=mrn_lookup(patients_v2, width),
         broadcast=joins.is_small(patients_v2, joins.LOOKUP_BROADCAST_MAX_ROWS),
+        # Every key without digits ("unknown", empty) probes the all-zero MRN.
+        hot_keys=(0,),
     )
 
 
