@@ -28,23 +28,28 @@ def repair_patient_mrns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_incident_times(spark: SparkSession, root: str) -> DataFrame:
+    """Event and report times of each incident as timestamps, with a reason flag when missing."""
     return _ws(spark, root).incidents("parsed").select(
         "incident_id", "event_ts", "event_ts_flag", "reported_ts", "reported_ts_flag")
 
 
 def standardize_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident's canonical category and its missing/non-standard flag."""
     return _ws(spark, root).incidents("parsed").select("incident_id", "category", "category_flag")
 
 
 def standardize_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident's canonical severity and its missing/non-standard flag."""
     return _ws(spark, root).incidents("parsed").select("incident_id", "severity", "severity_flag")
 
 
 def reclassify_by_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """A second category for each incident, derived from phrases in its description."""
     return _ws(spark, root).incidents("parsed").select("incident_id", "category_reclassified")
 
 
 def backfill_patient_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids filled from typed patient keys matched to repaired MRNs."""
     ws = _ws(spark, root)
     raw = ws.raw("raw_incidents").select("incident_id", "patient_id", "patient_key_raw")
     return linking.backfill_patient(raw.dropDuplicates(["incident_id"]), ws.patients_v2).select(
@@ -52,6 +57,7 @@ def backfill_patient_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_location_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Location ids filled where the typed location equals a location code exactly."""
     ws = _ws(spark, root)
     raw = ws.raw("raw_incidents").select("incident_id", "location_id", "location_raw")
     return linking.backfill_location(raw.dropDuplicates(["incident_id"]), ws.locations()).select(
@@ -59,24 +65,29 @@ def backfill_location_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reporting_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days from each incident's event to its report."""
     inc = _ws(spark, root).incidents("parsed")
     return lifecycle.derive_delay(inc).select("incident_id", "delay_days")
 
 
 def parse_action_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Due and completion dates of each action, with a reason flag when missing."""
     return _ws(spark, root).action_facts().select(
         "action_id", "due_date", "due_date_flag", "completed_date", "completed_date_flag")
 
 
 def derive_action_status(spark: SparkSession, root: str) -> DataFrame:
+    """Standard status (done, pending, unknown) of each action."""
     return _ws(spark, root).action_facts().select("action_id", "status")
 
 
 def derive_overdue_status(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue class of each action on the reference day."""
     return _ws(spark, root).action_facts().select("action_id", "overdue_status")
 
 
 def flag_orphan_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Actions whose incident id is missing or names no incident."""
     ws = _ws(spark, root)
     acts = ws.raw("raw_actions").select("action_id", "incident_id").dropDuplicates(["action_id"])
     return lifecycle.flag_orphans(acts, ws.raw("raw_incidents")).select(
@@ -87,23 +98,28 @@ def flag_orphan_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The clean, typed, flagged, linked and duplicate-marked incident table."""
     return _ws(spark, root).clean_incidents()
 
 
 def clean_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The clean action table with dates, flags, status, overdue class and orphan flag."""
     return _ws(spark, root).clean_actions()
 
 
 def mark_duplicate_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Suspected-duplicate marks and the later report each marked incident points at."""
     return _ws(spark, root).marked.select(
         "incident_id", "suspected_duplicate", "duplicate_of_incident_id")
 
 
 def duplicate_incident_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of incidents linked transitively as likely duplicates."""
     return duplicates.duplicate_clusters(_ws(spark, root).linked)
 
 
 def patient_record_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of patient registrations sharing a person or a repaired MRN."""
     return audits.patient_clusters(_ws(spark, root).patients_v2)
 
 
@@ -111,6 +127,7 @@ def patient_record_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and repeated keys in every raw and clean table."""
     ws = _ws(spark, root)
     named = {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
                                     "raw_incidents", "raw_actions")}
@@ -122,6 +139,7 @@ def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Non-NULL ids that name no parent row, per reference between tables."""
     ws = _ws(spark, root)
     return audits.audit_foreign_keys(
         {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
@@ -133,6 +151,7 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Clean values outside their allowed vocabularies, per checked column."""
     ws = _ws(spark, root)
     return audits.audit_domains(ws.incidents("parsed"), ws.action_facts())
 
@@ -141,132 +160,163 @@ def audit_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def excluded_incidents(spark, root):
+    """Incidents left out of trend reports because their event time is missing."""
     return reports.excluded_incidents(_ws(spark, root).incidents("parsed"))
 
 
 def daily_volume(spark, root):
+    """Incidents per calendar day of the event."""
     return reports.daily_volume(_ws(spark, root).incidents("parsed"))
 
 
 def weekly_volume(spark, root):
+    """Incidents per calendar year and ISO week of the event, largest first."""
     return reports.weekly_volume(_ws(spark, root).incidents("parsed"))
 
 
 def weekly_volume_iso_year(spark, root):
+    """Incidents per ISO week-year and ISO week of the event."""
     return reports.weekly_volume(_ws(spark, root).incidents("parsed"), iso_year=True)
 
 
 def daily_spikes(spark, root):
+    """Days with more incidents than the 95th percentile of non-empty days."""
     return reports.daily_spikes(_ws(spark, root).incidents("parsed"))
 
 
 def approx_daily_spikes(spark, root):
+    """Busy days judged against an estimated 95th percentile of daily counts."""
     return reports.approx_daily_spikes(_ws(spark, root).incidents("parsed"))
 
 
 def weekly_spikes(spark, root):
+    """ISO week numbers (years merged) above the rounded 95th percentile of week counts."""
     return reports.weekly_spikes(_ws(spark, root).incidents("parsed"))
 
 
 def category_share(spark, root):
+    """Incidents per canonical category and each category's share."""
     return reports.category_share(_ws(spark, root).incidents("parsed"))
 
 
 def department_linkage(spark, root):
+    """How many incidents reach a department through their reporting staff member."""
     ws = _ws(spark, root)
     return reports.department_linkage(ws.incidents("parsed"), ws.staff())
 
 
 def severity_by_department(spark, root):
+    """Attributed incidents per department by standard severity."""
     ws = _ws(spark, root)
     return reports.severity_by_department(ws.incidents("parsed"), ws.staff())
 
 
 def severe_ratio_by_department(spark, root):
+    """Share of high or critical incidents per department."""
     ws = _ws(spark, root)
     return reports.severe_ratio_by_department(ws.incidents("parsed"), ws.staff())
 
 
 def followup_coverage(spark, root):
+    """Incidents with and without at least one follow-up action."""
     ws = _ws(spark, root)
     return reports.followup_coverage(ws.incidents("parsed"), ws.action_facts())
 
 
 def severe_followup_coverage(spark, root):
+    """High and critical incidents and how many have a follow-up action."""
     ws = _ws(spark, root)
     return reports.severe_followup_coverage(ws.incidents("parsed"), ws.action_facts())
 
 
 def completion_rate(spark, root):
+    """Actions by status and the completion rate among done and pending ones."""
     return reports.completion_rate(_ws(spark, root).action_facts())
 
 
 def overdue_share(spark, root):
+    """Share of actions in each overdue class, out of all actions."""
     return reports.overdue_share(_ws(spark, root).action_facts())
 
 
 def overdue_share_known(spark, root):
+    """Share of each determinate overdue class among determinate actions."""
     return reports.overdue_share_known(_ws(spark, root).action_facts())
 
 
 def delay_summary(spark, root):
+    """Mean, median, minimum and maximum reporting delay."""
     return reports.delay_summary(lifecycle.derive_delay(_ws(spark, root).incidents("parsed")))
 
 
 def delay_exceedance(spark, root):
+    """Share of known delays above 15, 60 and 180 days."""
     return reports.delay_exceedance(lifecycle.derive_delay(_ws(spark, root).incidents("parsed")))
 
 
 def patient_listing(spark, root):
+    """All patients with their repaired MRN, ordered by it."""
     return reports.patient_listing(_ws(spark, root).patients_v2)
 
 
 def under_reporting(spark, root):
+    """Incidents per staff member per department beside the mean over departments."""
     ws = _ws(spark, root)
     return reports.under_reporting(ws.incidents("parsed"), ws.staff())
 
 
 def duplicate_listing(spark, root):
+    """Suspected duplicates and the incidents they point at, for review."""
     return reports.duplicate_listing(_ws(spark, root).clean_incidents())
 
 
 def missing_patient_rate(spark, root):
+    """Share of incidents still without a patient id after back-fill."""
     return reports.missing_patient_rate(_ws(spark, root).incidents("linked"))
 
 
 def unknown_location_rate(spark, root):
+    """Share of incidents still without a location id after back-fill."""
     return reports.unknown_location_rate(_ws(spark, root).incidents("linked"))
 
 
 def category_quality(spark, root):
+    """Incidents whose typed category was missing, standard or non-standard."""
     return reports.category_quality(_ws(spark, root).incidents("parsed"))
 
 
 def severity_quality(spark, root):
+    """Incidents whose typed severity was missing, standard or non-standard."""
     return reports.severity_quality(_ws(spark, root).incidents("parsed"))
 
 
 def category_mismatch(spark, root):
+    """Incidents whose typed category disagrees with their description."""
     return reports.category_mismatch(_ws(spark, root).incidents("parsed"))
 
 
 def severity_mismatch(spark, root):
+    """High or critical incidents whose description says no harm."""
     return reports.severity_mismatch(_ws(spark, root).incidents("parsed", no_harm=True))
 
 
 def orphan_rate(spark, root):
+    """Share of actions that belong to no known incident."""
     return reports.orphan_rate(_ws(spark, root).actions)
 
 
 def incomplete_tracking(spark, root):
+    """Share of actions whose status cannot be told."""
     return reports.incomplete_tracking(_ws(spark, root).action_facts())
 
 
 def status_share(spark, root):
+    """Share of actions per standard status, to two decimals."""
     return reports.status_share(_ws(spark, root).action_facts())
 
 
 def chronology_violations(spark, root):
+    """Incidents reported before they happened."""
     return reports.chronology_violations(_ws(spark, root).incidents("parsed"))
 
 
@@ -274,70 +324,84 @@ def chronology_violations(spark, root):
 
 
 def data_quality_summary(spark, root):
+    """Every data-quality rate of both clean tables in one row."""
     ws = _ws(spark, root)
     return scorecards.data_quality_summary(ws.incidents("linked", no_harm=True), ws.actions)
 
 
 def monthly_quality_scorecard(spark, root):
+    """Data-quality rates per event month."""
     return scorecards.monthly_quality_scorecard(_ws(spark, root).incidents("linked"))
 
 
 def department_safety_scorecard(spark, root):
+    """Per department: staff, incidents per staff, severity mix, follow-up coverage."""
     ws = _ws(spark, root)
     return scorecards.department_safety_scorecard(ws.incidents("parsed"), ws.action_facts(),
                                                   ws.staff())
 
 
 def location_hotspots(spark, root):
+    """For each month, the ten locations with the most incidents."""
     ws = _ws(spark, root)
     return scorecards.location_hotspots(ws.incidents("linked"), ws.locations())
 
 
 def frequent_patients(spark, root):
+    """Patients with five or more incidents, their date span and category variety."""
     return scorecards.frequent_patients(_ws(spark, root).clean_incidents())
 
 
 def category_mismatch_matrix(spark, root):
+    """Incidents per pair of typed and description-derived category."""
     return scorecards.category_mismatch_matrix(_ws(spark, root).incidents("parsed"))
 
 
 def severity_mismatch_listing(spark, root):
+    """High or critical incidents whose description says no harm, with the text."""
     ws = _ws(spark, root)
     return scorecards.severity_mismatch_listing(ws.incidents("parsed"), ws.raw("raw_incidents"))
 
 
 def category_trend_monthly(spark, root):
+    """Incidents per month and category, with the category's share of the month."""
     return scorecards.category_trend_monthly(_ws(spark, root).incidents("parsed"))
 
 
 def staff_followup_workload(spark, root):
+    """Pending, overdue, done and late actions per assigned staff member."""
     ws = _ws(spark, root)
     return scorecards.staff_followup_workload(ws.action_facts(), ws.staff())
 
 
 def overdue_action_worklist(spark, root):
+    """Every overdue action with its incident's severity, category and days overdue."""
     ws = _ws(spark, root)
     return scorecards.overdue_action_worklist(ws.action_facts(), ws.incidents("parsed"), ws.as_of)
 
 
 def delay_by_department(spark, root):
+    """Reporting-delay statistics per department of the reporting staff member."""
     ws = _ws(spark, root)
     inc = lifecycle.derive_delay(ws.incidents("parsed"))
     return scorecards.delay_by_department(inc, ws.staff())
 
 
 def approx_delay_quantiles_by_department(spark, root):
+    """Estimated median, 90th and 99th percentile delay per department."""
     ws = _ws(spark, root)
     inc = lifecycle.derive_delay(ws.incidents("parsed"))
     return scorecards.approx_delay_quantiles_by_department(inc, ws.staff())
 
 
 def approx_distinct_patients_by_department(spark, root):
+    """Estimated distinct patients reported per department."""
     ws = _ws(spark, root)
     return scorecards.approx_distinct_patients_by_department(ws.incidents("linked"), ws.staff())
 
 
 def action_completion_time(spark, root):
+    """Punctuality of completed actions per department of the assignee."""
     ws = _ws(spark, root)
     return scorecards.action_completion_time(ws.action_facts(), ws.staff())
 
@@ -363,6 +427,7 @@ def stream_incident_intake(spark, root):
 
 
 def stream_daily_volume(spark, root):
+    """Stream reports into running per-day counts and read the counts back."""
     from ..streaming import intake
     from ..sources.tables import table_path
     store, ckpt = _stream_dirs(spark, "stream_daily_volume")
@@ -372,6 +437,7 @@ def stream_daily_volume(spark, root):
 
 
 def stream_spike_alerts(spark, root):
+    """Stream reports into day counts and read back the spike alerts raised."""
     from ..streaming import intake
     from ..sources.tables import table_path
     store, ckpt = _stream_dirs(spark, "stream_spike_alerts")
@@ -382,6 +448,7 @@ def stream_spike_alerts(spark, root):
 
 
 def stream_action_intake(spark, root):
+    """Stream actions and incidents into clean actions with correct orphan flags."""
     from ..streaming import intake
     from ..sources.tables import table_path
     sink, ckpt = _stream_dirs(spark, "stream_action_intake")
@@ -391,6 +458,7 @@ def stream_action_intake(spark, root):
 
 
 def stream_duplicate_marking(spark, root):
+    """Stream reports into duplicate marks that update earlier incidents."""
     from ..streaming import intake
     from ..sources.tables import table_path
     ws = _ws(spark, root)
