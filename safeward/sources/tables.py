@@ -168,3 +168,15 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     """
     base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/safeward/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored_rows(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the session's checkpoint folder, and read back.
+
+    Cuts the lineage like a checkpoint, but later steps read only the columns
+    they need, and the planner knows the table's real size. The files stay until
+    the checkpoint folder is cleaned.
+    """
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
