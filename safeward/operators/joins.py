@@ -1,13 +1,11 @@
-"""Join helpers that keep lookups unique, broadcasts bounded and NULL keys
-out of the shuffle.
+"""Join helpers that keep lookups unique and hot keys apart.
 
 * A lookup (``UPDATE ... FROM`` in SQL terms) must never multiply rows, so the
   lookup side is first reduced to one row per key.
-* A side is broadcast only after a bounded probe has shown it is small; beyond
-  the bound the join falls back to a shuffle, and adaptive execution may still
-  choose a broadcast at run time.
-* Rows that cannot match (NULL key) skip the join entirely. Hash-partitioning
-  them would send every one of them to the same task.
+* Whether a side is broadcast is left to Spark, which goes by measured sizes.
+* Rows that cannot match, and those with a key that very many rows share, are
+  spread over salted keys. Hash-partitioning them as they are would send every
+  one of them to the same task.
 """
 
 from __future__ import annotations
@@ -17,40 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count a side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
-#: Largest dimension whose key lookup (two 64-bit columns) is broadcast.
-LOOKUP_BROADCAST_MAX_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The probe counts at most ``max_rows + 1`` rows and moves only a number to
-    the driver, so its cost is bounded whatever the size of ``df``.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when the probe shows it is small, otherwise ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan is narrower than the cluster.
-
-    A file written as a single row group is read by one task, which would
-    leave every other core idle through the row-wise parsing. When the input
-    already has at least as many partitions as the cluster has cores (as any
-    large table does) the frame is returned unchanged. The hash partitioning
-    on ``key`` is the one the following de-duplication needs anyway, so it
-    replaces that shuffle rather than adding one.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+#: Parts that the rows of one hot key are spread over.
+SALTS = 64
 
 
 def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_lookup_key",
@@ -69,51 +35,27 @@ def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_loo
 
 
 def fill_from_lookup(df: DataFrame, target: str, needs: Column, probe_key: Column,
-                     lookup: DataFrame, broadcast: bool,
-                     key_name: str = "_lookup_key",
+                     lookup: DataFrame, key_name: str = "_lookup_key",
                      value_name: str = "_lookup_value",
                      hot_keys: Sequence[object] = ()) -> DataFrame:
     """Fill ``target`` from ``lookup`` on rows where ``needs`` holds.
 
-    With ``broadcast`` the lookup is shipped to every task and all rows go
-    through one broadcast hash join; rows with a NULL probe key simply find no
-    match. Otherwise only rows that need a value and have a non-NULL probe key
-    are shuffled for the join, and the others are passed through untouched and
-    unioned back, so no task receives every NULL key. Probe values listed in
-    ``hot_keys`` (values many rows are known to share) skip the shuffle too:
-    the lookup holds one row per key, so their part of it has at most
-    ``len(hot_keys)`` rows and is broadcast. An existing ``target`` is never
-    overwritten.
+    Rows without a probe key and those whose key is in ``hot_keys`` (values many
+    rows are known to share) are dealt over ``SALTS`` salted keys by the first
+    column of ``df``, its id; the lookup rows of hot keys are repeated for each
+    salt. An existing ``target`` is never overwritten.
     """
     cols = df.columns
-    if broadcast:
-        probed = df.withColumn(key_name, F.when(needs, probe_key))
-        return (
-            probed.join(F.broadcast(lookup), key_name, "left")
-            .withColumn(target, F.coalesce(F.col(target), F.col(value_name)))
-            .select(*cols)
-        )
-    wanted = needs & probe_key.isNotNull()
-    # Evaluate the predicate once per row so both branches agree even if it is
-    # non-deterministic in some caller's expression.
-    tagged = df.withColumn("_needs_lookup", F.coalesce(wanted, F.lit(False)))
-    todo = tagged.filter("_needs_lookup").withColumn(key_name, probe_key)
-    rest = tagged.filter(~F.col("_needs_lookup")).select(*cols)
-    def fill(rows: DataFrame, side: DataFrame) -> DataFrame:
-        return (
-            rows.join(side, key_name, "left")
-            .withColumn(target, F.coalesce(F.col(target), F.col(value_name)))
-            .select(*cols)
-        )
-
-    if not hot_keys:
-        return fill(todo, lookup).unionByName(rest)
-    is_hot = F.col(key_name).isin(*hot_keys)
-    hot_side = F.broadcast(lookup.filter(is_hot))
+    is_hot = F.col(key_name).isin(*hot_keys) if hot_keys else F.lit(False)
+    part = F.pmod(F.xxhash64(cols[0]), F.lit(SALTS)).cast("int")
+    probed = df.withColumn(key_name, F.when(needs, probe_key)).withColumn(
+        "_salt", F.when(F.col(key_name).isNull() | is_hot, part).otherwise(0))
+    salted = lookup.withColumn("_salt", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))))
     return (
-        fill(todo.filter(~is_hot), lookup)
-        .unionByName(fill(todo.filter(is_hot), hot_side))
-        .unionByName(rest)
+        probed.join(salted, [key_name, "_salt"], "left")
+        .withColumn(target, F.coalesce(F.col(target), F.col(value_name)))
+        .select(*cols)
     )
 
 

@@ -32,18 +32,14 @@ def backfill_patient(incidents: DataFrame, patients_v2: DataFrame,
                      width: int = rules.MRN_WIDTH) -> DataFrame:
     """Fill a NULL ``patient_id`` from the typed patient key and the repaired MRNs.
 
-    The register grows with the data. While it is small (a bounded probe of
-    the register itself) the lookup is broadcast; beyond that it is a shuffle
-    join in which only the incidents that lack an id and have a usable key
-    take part, and the one key many rows share (no digits typed) is matched
-    through a broadcast of its single lookup row instead of the shuffle.
+    The register grows with the data, so Spark decides by its size how to join
+    it. The one key many rows share (no digits typed) is spread over the tasks.
     """
     return joins.fill_from_lookup(
         incidents, "patient_id",
         needs=F.col("patient_id").isNull(),
         probe_key=patient_key_probe(F.col(key_col), width),
         lookup=mrn_lookup(patients_v2, width),
-        broadcast=joins.is_small(patients_v2, joins.LOOKUP_BROADCAST_MAX_ROWS),
         # Every key without digits ("unknown", empty) probes the all-zero MRN.
         hot_keys=(0,),
     )
@@ -58,5 +54,4 @@ def backfill_location(incidents: DataFrame, locations: DataFrame,
         needs=F.col("location_id").isNull(),
         probe_key=F.col(raw_col),
         lookup=lookup,
-        broadcast=joins.is_small(locations),
     )

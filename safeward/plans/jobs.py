@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audits, cleaning, duplicates, lifecycle, linking
+from ..sources import tables
 from . import pipeline, reports, scorecards
 from .workspace import Workspace
 
@@ -22,9 +23,20 @@ def _ws(spark: SparkSession, root: str) -> Workspace:
 # --- row-wise cleaning -------------------------------------------------------
 
 
-def repair_patient_mrns(spark: SparkSession, root: str) -> DataFrame:
-    """Patients with the repaired medical record number ``mrn_v2``."""
-    return _ws(spark, root).patients_v2
+def _replace(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write ``df`` as table ``name`` in folder ``out``, replacing its earlier version.
+
+    Without ``out``, the table goes to a new folder beside the session's checkpoints.
+    """
+    spark = df.sparkSession
+    folder = out or tables.scratch_root(spark, name)
+    tables.write_table(df, folder, name)
+    return tables.read_table(spark, folder, name)
+
+
+def repair_patient_mrns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store patients with the repaired medical record number ``mrn_v2`` as ``patients_v2``."""
+    return _replace(_ws(spark, root).patients_v2, "patients_v2", out)
 
 
 def parse_incident_times(spark: SparkSession, root: str) -> DataFrame:
@@ -97,14 +109,20 @@ def flag_orphan_actions(spark: SparkSession, root: str) -> DataFrame:
 # --- clean tables and duplicates -----------------------------------------------
 
 
-def clean_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """The clean, typed, flagged, linked and duplicate-marked incident table."""
-    return _ws(spark, root).clean_incidents()
+def clean_incidents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the clean, typed, flagged, linked and duplicate-marked incidents as ``incidents``."""
+    return _replace(_ws(spark, root).clean_incidents(), "incidents", out)
+
+
+def clean_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the actions with dates, flags, status, overdue class and orphan flag as ``actions``."""
+    return _replace(_ws(spark, root).clean_actions(), "actions", out)
 
 
-def clean_actions(spark: SparkSession, root: str) -> DataFrame:
-    """The clean action table with dates, flags, status, overdue class and orphan flag."""
-    return _ws(spark, root).clean_actions()
+def best_duplicate_partner(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident's best later report of the same patient, with its match score of 2 or 3."""
+    return duplicates.best_partners(_ws(spark, root).linked).select(
+        "incident_id", F.col("duplicate_of_incident_id").alias("partner_incident_id"), "match_score")
 
 
 def mark_duplicate_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -131,10 +149,8 @@ def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, root)
     named = {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
                                     "raw_incidents", "raw_actions")}
-    # Cleaning never changes an id, so the earliest clean stage carries the
-    # same keys as the finished tables without running the duplicate search.
-    named["incidents"] = ws.incidents("parsed")
-    named["actions"] = ws.action_facts()
+    named["incidents"] = ws.clean_incidents()
+    named["actions"] = ws.clean_actions()
     return audits.audit_primary_keys(named)
 
 

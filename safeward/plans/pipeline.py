@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import cleaning, duplicates, joins, lifecycle, linking
+from ..operators import cleaning, duplicates, lifecycle, linking
 from ..sources.schemas import ACTION_COLUMNS, INCIDENT_COLUMNS, PATIENTS
 
 _FACT_COLUMNS = (
@@ -55,8 +55,7 @@ def incident_rows(raw_incidents: DataFrame) -> DataFrame:
 
 def incident_facts(raw_incidents: DataFrame) -> DataFrame:
     """One row per distinct incident id with every row-wise clean column."""
-    spread = joins.spread_by_key(raw_incidents, "incident_id")
-    return incident_rows(spread).dropDuplicates(["incident_id"])
+    return incident_rows(raw_incidents).dropDuplicates(["incident_id"])
 
 
 def link_incidents(facts: DataFrame, patients_v2: DataFrame, locations: DataFrame) -> DataFrame:
@@ -92,8 +91,7 @@ def action_rows(raw_actions: DataFrame,
 def action_facts(raw_actions: DataFrame,
                  as_of: str | _dt.date | None = rules.DEFAULT_AS_OF) -> DataFrame:
     """One row per distinct action id with parsed dates, status and overdue class."""
-    spread = joins.spread_by_key(raw_actions, "action_id")
-    return action_rows(spread, as_of).dropDuplicates(["action_id"])
+    return action_rows(raw_actions, as_of).dropDuplicates(["action_id"])
 
 
 def build_actions(raw_actions: DataFrame, incidents: DataFrame,

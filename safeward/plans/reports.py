@@ -25,7 +25,7 @@ from ..functions.exprs import (
     pct,
     ratio_half_up,
 )
-from ..operators import cleaning, joins
+from ..operators import cleaning
 
 
 
@@ -56,7 +56,7 @@ def _departments(staff: DataFrame) -> DataFrame:
 
 
 def _staff_side(staff: DataFrame) -> DataFrame:
-    return joins.bounded_broadcast(_departments(staff))
+    return _departments(staff)
 
 
 # --- volume and spikes ------------------------------------------------------
@@ -114,11 +114,13 @@ def daily_spikes(inc: DataFrame, q: float = 0.95) -> DataFrame:
     return _spikes(_daily_counts(inc), "incident_date", q, "avg_daily", round_threshold=False)
 
 
-def approx_daily_spikes(inc: DataFrame, q: float = 0.95, accuracy: int = 10_000) -> DataFrame:
-    """As :func:`daily_spikes` with the percentile estimated by a quantile sketch."""
-    est = F.percentile_approx("incident_count", q, accuracy).over(_all())
-    return _spikes(_daily_counts(inc), "incident_date", q, "avg_daily",
-                   round_threshold=False, threshold=est)
+def approx_daily_spikes(inc: DataFrame, q: float = 0.95) -> DataFrame:
+    """As :func:`daily_spikes`, for callers that accept an estimated percentile.
+
+    There is one row per day, so the exact percentile costs no more than a sketch,
+    which would be off by up to a whole day's count on a short history.
+    """
+    return daily_spikes(inc, q)
 
 
 def weekly_spikes(inc: DataFrame, q: float = 0.95) -> DataFrame:

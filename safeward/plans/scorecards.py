@@ -17,7 +17,7 @@ from ..functions.exprs import (
     pct,
     ratio_half_up,
 )
-from ..operators import cleaning, joins
+from ..operators import cleaning
 from ..operators.lifecycle import as_of_literal
 from . import reports
 
@@ -122,7 +122,7 @@ def location_hotspots(inc: DataFrame, locations: DataFrame, top: int = 10) -> Da
         .agg(F.count("*").alias("incident_count"))
     )
     locs = locations.select("location_id", "location_code")
-    known = counts.join(joins.bounded_broadcast(locs), "location_id")
+    known = counts.join(locs, "location_id")
     w = Window.partitionBy("event_month").orderBy(F.desc("incident_count"), "location_id")
     return (
         known.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -206,7 +206,7 @@ def staff_followup_workload(act: DataFrame, staff: DataFrame) -> DataFrame:
         count_where(F.col("status") == "done").alias("done_actions"),
         count_where(F.col("overdue_status") == "late_completed").alias("late_completed"),
     )
-    members = joins.bounded_broadcast(staff.select("staff_id", "department"))
+    members = staff.select("staff_id", "department")
     return (
         per_staff.join(members, "staff_id")
         .select("staff_id", "department", "total_actions", "pending_actions",

@@ -160,7 +160,7 @@ def publish_report_pack(spark: SparkSession, src: str, out: str,
     raw_incidents = tables.load_raw(spark, src, "raw_incidents")
     written = []
     for name, build in report_catalog(inc, act, patients_v2, staff, raw_incidents).items():
-        path = tables.write_table(build().coalesce(1), f"{out.rstrip('/')}/reports", name)
+        path = tables.write_table(build(), f"{out.rstrip('/')}/reports", name)
         written.append(spark.read.parquet(path).agg(
             F.lit(name).alias("report"), F.count("*").alias("row_count"),
             F.lit(path).alias("path")))

@@ -11,14 +11,16 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+#: Keeps streaming state on disk.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 #: Settings the jobs rely on: adaptive execution (skewed-join splitting and
 #: partition coalescing), and a state store that keeps streaming state on disk.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
 }
 
 

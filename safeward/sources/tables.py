@@ -2,15 +2,16 @@
 as a whole.
 
 Stored tables use a small commit protocol on any Hadoop-compatible file system:
-each write goes to a fresh version folder, and only after Spark has committed
-it does a one-line ``_CURRENT`` pointer move to that version (write a temporary
-file, then rename it over the old pointer). Readers resolve the pointer, so
-they see either the old table or the new one, never a partial or doubled one,
-and a job stopped half way leaves the previous version in place.
+each write goes to a fresh version folder, and only after Spark has committed it
+does a one-line ``_commit-<number>`` file, renamed into place, name that version.
+The highest number counts. No commit file is changed or deleted, so a job stopped
+at any step leaves readers with the old table or the new one, never with a partial
+one or none. Old versions stay until the owner of the folder clears them.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -60,39 +61,41 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
+def _commits(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of the table's commit files, the current one last."""
+    fs, folder, _ = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(folder):
+        return []
+    found = [s.getPath() for s in fs.listStatus(folder)]
+    return sorted(p.toString() for p in found if re.fullmatch(r"_commit-\d{12}", p.getName()))
+
+
+def _pointer(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
+    commits = _commits(spark, root, name)
+    if not commits:
         return None
-    stream = fs.open(jpath)
+    fs, path, jvm = _fs(spark, commits[-1])
+    stream = fs.open(path)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line).strip()
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
+    version, _, tag = str(line).strip().partition(" ")
+    return version, tag
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def _commit(spark: SparkSession, root: str, name: str, text: str) -> None:
+    commits = _commits(spark, root, name)
+    number = int(commits[-1][-12:]) + 1 if commits else 1
+    fs, path, jvm = _fs(spark, f"{root.rstrip('/')}/{name}/_commit-{number:012d}")
+    written = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_new-{uuid.uuid4().hex}")
+    out = fs.create(written, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not publish {path}")
-
-
-def _pointer(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
-    text = _read_text(spark, f"{root.rstrip('/')}/{name}/_CURRENT")
-    if not text:
-        return None
-    version, _, tag = text.partition(" ")
-    return version, tag
+    if fs.exists(path) or not fs.rename(written, path):
+        raise OSError(f"another job committed {path} at the same time")
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
@@ -118,8 +121,7 @@ def write_table(df: DataFrame, root: str, name: str, tag: str = "") -> str:
     version = f"v-{uuid.uuid4().hex}"
     target = f"{root.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(target)
-    _write_text_atomically(spark, f"{root.rstrip('/')}/{name}/_CURRENT",
-                           f"{version} {tag}".strip())
+    _commit(spark, root, name, f"{version} {tag}".strip())
     return target
 
 

@@ -25,6 +25,7 @@ from ..functions import rules
 from ..functions.exprs import exact_percentile
 from ..operators import duplicates, lifecycle
 from ..plans import pipeline
+from ..session import STATE_STORE
 from ..sources import tables
 from ..sources.schemas import ACTION_COLUMNS, INCIDENT_COLUMNS, RAW_ACTIONS, RAW_INCIDENTS
 
@@ -81,6 +82,8 @@ class BatchLog:
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          trigger_once: bool = True, name: str | None = None):
+    # Keys are kept for good, so they belong on disk and not in the executors' memory.
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -128,21 +131,23 @@ def read_intake(spark: SparkSession, sink: str) -> DataFrame:
 # --- daily volume and spike alerts -------------------------------------------------------
 
 
-def _apply_daily(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame | None:
+def _apply_daily(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Add this batch's new incidents to the stored day counts, once.
 
     The day-count table has one row per event day, which the calendar bounds,
     so it is rewritten as a whole per batch and committed together with the
-    batch id. Returns the day counts changed by this batch (None on replay).
+    batch id. Returns the day counts changed by this batch, also when it is replayed:
+    what follows from them may not have been written the first time.
     """
-    tag = tables.current_tag(spark, store, "daily_volume")
-    if tag and int(tag) >= batch_id:
-        return None
-    delta = (
+    # Stored first: a replayed batch has to be read too, or its state is not committed.
+    delta = tables.stored_rows(
         batch.filter(F.col("event_ts").isNotNull())
         .groupBy(F.to_date("event_ts").alias("incident_date"))
-        .agg(F.count("*").alias("delta"))
-    )
+        .agg(F.count("*").alias("delta")), "daily_volume")
+    tag = tables.current_tag(spark, store, "daily_volume")
+    if tag and int(tag) >= batch_id:
+        return tables.read_table(spark, store, "daily_volume").join(
+            delta.select("incident_date"), "incident_date")
     if tag:
         old = tables.read_table(spark, store, "daily_volume")
     else:
@@ -177,7 +182,7 @@ def daily_volume_stream(spark: SparkSession, raw_path: str, store: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = _apply_daily(spark, batch, batch_id, store)
-        if changed is None or alert_log is None:
+        if alert_log is None:
             return
         # One row per event day: the threshold is a window over a table the
         # calendar bounds, then matched to the days this batch changed.

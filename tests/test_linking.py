@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from safeward.operators import joins, lifecycle, linking
+from safeward.operators import lifecycle, linking
 from safeward.plans import pipeline
 
 
@@ -27,16 +27,17 @@ def test_backfill_patient(spark):
         (6, None, "123456789012345"),  # cut to its first ten digits
         (7, 404, "mrn 73"),           # an id naming no patient is kept
     ], "incident_id long, patient_id long, patient_key_raw string")
-    for broadcast_max in (10, 0):
-        limit = joins.LOOKUP_BROADCAST_MAX_ROWS
-        joins.LOOKUP_BROADCAST_MAX_ROWS = broadcast_max
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    for threshold in (usual, "-1"):  # a broadcast and a shuffled lookup
+        spark.conf.set(setting, threshold)
         try:
             out = linking.backfill_patient(inc, pats)
+            got = {r.incident_id: r.patient_id for r in out.collect()}
+            assert got == {1: 73, 2: None, 3: 5, 4: 9, 5: None, 6: None, 7: 404}
+            assert out.count() == inc.count()
         finally:
-            joins.LOOKUP_BROADCAST_MAX_ROWS = limit
-        got = {r.incident_id: r.patient_id for r in out.collect()}
-        assert got == {1: 73, 2: None, 3: 5, 4: 9, 5: None, 6: None, 7: 404}
-        assert out.count() == inc.count()
+            spark.conf.set(setting, usual)
 
 
 def test_backfill_location(spark):
