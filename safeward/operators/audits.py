@@ -17,6 +17,7 @@ from ..functions import rules
 from ..sources.schemas import PRIMARY_KEYS
 from . import components
 from .duplicates import cluster_sizes
+from .joins import grouped_apart
 
 #: References between tables: (child table, child column, parent table, parent key).
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
@@ -80,14 +81,18 @@ def audit_primary_keys(named: Mapping[str, DataFrame],
 
 
 def reference_violations(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Non-NULL child values, and those that equal no parent key."""
-    values = child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
+    """Non-NULL child values, and those that equal no parent key.
+
+    Rows are counted per value before the join, so a frequent value meets it once.
+    """
+    values = (child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count("*").alias("_rows")))
     parents = parent.select(F.col(key).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
     found = values.join(parents.withColumn("_found", F.lit(True)), "_v", "left")
     return found.agg(
-        F.count("*").alias("rows_checked"),
-        F.count_if(F.col("_found").isNull()).alias("violations"),
-    ).select(F.col("rows_checked"), F.coalesce("violations", F.lit(0)).alias("violations"))
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0)).alias("violations"),
+    )
 
 
 def audit_foreign_keys(named: Mapping[str, DataFrame],
@@ -140,7 +145,7 @@ def patient_clusters(patients_v2: DataFrame) -> DataFrame:
     def stars(value: str) -> DataFrame:
         members = patients_v2.select("patient_id", F.col(value).alias("_v")).filter(
             F.col("_v").isNotNull() & (F.col("_v").cast("string") != ""))
-        centre = members.groupBy("_v").agg(F.min("patient_id").alias("centre"))
+        centre = grouped_apart(members, ["_v"], F.min("patient_id").alias("centre"))
         return members.join(centre, "_v").filter(F.col("patient_id") != F.col("centre")).select(
             F.col("patient_id").alias("src"), F.col("centre").alias("dst"))
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import checkpoint_base
 from . import components, successor
+from .joins import grouped_apart
 
 # Candidate families: (name, uses location, uses category, date within a day).
 _FAMILIES = (
@@ -156,7 +157,7 @@ def _day_runs(keys: DataFrame, group: list[str]) -> DataFrame:
 
 def _stars(members: DataFrame, group: list[str]) -> DataFrame:
     """Edges from every member of a group to the group's smallest id."""
-    centre = members.groupBy(*group).agg(F.min("id").alias("centre"), F.count("*").alias("n"))
+    centre = grouped_apart(members, group, F.min("id").alias("centre"), F.count("*").alias("n"))
     return (
         members.join(centre.filter(F.col("n") > 1), group)
         .filter(F.col("id") != F.col("centre"))
@@ -177,9 +178,25 @@ def duplicate_edges(incidents: DataFrame) -> DataFrame:
     )
 
 
+def surviving_reports(incidents: DataFrame) -> DataFrame:
+    """``(incident_id, survivor_id)``: the latest report of the event each incident reports.
+
+    Reports of one event agree on patient, location and category, and their event
+    days follow each other without a gap. An incident that lacks one of these, or
+    has no other report, survives itself.
+    """
+    event = ["p", "l", "c", "run"]
+    full = duplicate_keys(incidents).dropna(subset=["l", "c", "d"])
+    members = _day_runs(full, ["p", "l", "c"])
+    last = grouped_apart(members, event, F.max("id").alias("survivor_id"))
+    survivors = members.join(last, event).select(F.col("id").alias("incident_id"), "survivor_id")
+    return incidents.select("incident_id").join(survivors, "incident_id", "left").withColumn(
+        "survivor_id", F.coalesce("survivor_id", "incident_id"))
+
+
 def cluster_sizes(labels: DataFrame, node: str, out_id: str) -> DataFrame:
     """``(out_id, cluster_id, cluster_size)`` from ``(node, component)`` labels."""
-    sizes = labels.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    sizes = grouped_apart(labels, ["component"], F.count("*").alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias(out_id),
         F.col("component").alias("cluster_id"),

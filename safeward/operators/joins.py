@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
+def grouped_apart(df: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """``df.groupBy(keys).agg(values)``, laid out so that a join on ``keys`` can split hot ones.
+
+    Spark joins an aggregate where it lies when it is partitioned by the join keys,
+    and then the other side's rows of a hot key all meet it in one task. Grouping by
+    a hash of the keys as well leaves the groups as they are, but makes the join
+    shuffle this small side once more; adaptive execution can then split both.
+    """
+    return df.groupBy(*keys, F.xxhash64(*keys).alias("_apart")).agg(*values).drop("_apart")
+
+
 def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_lookup_key",
                   value_name: str = "_lookup_value") -> DataFrame:
     """One row per non-NULL lookup key, carrying the smallest ``value``.
@@ -26,12 +37,9 @@ def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_loo
     Ties between several dimension rows with the same key are resolved to the
     lowest id, so the lookup is deterministic.
     """
-    return (
-        dim.select(key.alias(key_name), F.col(value).alias(value_name))
-        .filter(F.col(key_name).isNotNull())
-        .groupBy(key_name)
-        .agg(F.min(value_name).alias(value_name))
-    )
+    named = dim.select(key.alias(key_name), F.col(value).alias(value_name))
+    return grouped_apart(named.filter(F.col(key_name).isNotNull()), [key_name],
+                         F.min(value_name).alias(value_name))
 
 
 def fill_from_lookup(df: DataFrame, target: str, needs: Column, probe_key: Column,
@@ -67,10 +75,8 @@ def flag_missing_parent(df: DataFrame, key: str, parent_keys: DataFrame, out: st
     multiplies rows. Rows with a NULL key are flagged without entering the join.
     """
     pk = parent_key or key
-    parents = (
-        parent_keys.select(F.col(pk).alias(key)).filter(F.col(key).isNotNull()).distinct()
-        .withColumn("_parent_found", F.lit(True))
-    )
+    parents = grouped_apart(parent_keys.select(F.col(pk).alias(key)).filter(F.col(key).isNotNull()),
+                            [key], F.lit(True).alias("_parent_found"))
     cols = df.columns
     with_key = df.filter(F.col(key).isNotNull())
     without = df.filter(F.col(key).isNull()).withColumn(out, F.lit(True))
