@@ -30,6 +30,23 @@ def grouped_apart(df: DataFrame, keys: Sequence[str], *values: Column) -> DataFr
     return df.groupBy(*keys, F.xxhash64(*keys).alias("_apart")).agg(*values).drop("_apart")
 
 
+def spread_join(df: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``df.join(other, key, how)`` for a ``left``, ``left_semi`` or ``left_anti`` join.
+
+    Rows without a key match nothing, yet a plain join would send all of them to one
+    task; here they are dealt over ``SALTS`` parts by the first column of ``df``.
+    Rows with a key get part 0. The part is a second join key, so ``other`` is
+    shuffled for the join even if it was grouped by ``key``, and adaptive execution
+    can split a key that very many rows share.
+    """
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(df.columns[0]), F.lit(SALTS)))
+    zero = F.pmod(F.xxhash64(key), F.lit(1))  # computed, so that it is kept as a join key
+    return (
+        df.withColumn("_part", F.coalesce(salt, zero))
+        .join(other.withColumn("_part", zero), [key, "_part"], how).drop("_part")
+    )
+
+
 def unique_lookup(dim: DataFrame, key: Column, value: str, key_name: str = "_lookup_key",
                   value_name: str = "_lookup_value") -> DataFrame:
     """One row per non-NULL lookup key, carrying the smallest ``value``.

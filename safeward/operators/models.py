@@ -25,7 +25,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import checkpoint_base
+from ..sources.tables import checkpoint_base, stored_rows
+from .joins import spread_join
 
 #: Held-out rows for measuring accuracy: every fifth incident id.
 def default_holdout(id_col: str = "incident_id") -> Column:
@@ -89,11 +90,13 @@ def late_risk(actions: DataFrame, incidents: DataFrame, staff: DataFrame,
     late_risk)`` for pending actions, riskiest first.
     """
     load = actions.groupBy("staff_id").agg(F.count("*").alias("staff_load"))
-    base = (
-        actions.join(incidents.select("incident_id", "severity", "category", "event_ts"),
-                     "incident_id", "left")
-        .join(staff.select("staff_id", "department"), "staff_id", "left")
-        .join(load, "staff_id", "left")
+    placed = spread_join(
+        actions.select("action_id", "incident_id", "staff_id", "due_date", "status", "overdue_status"),
+        incidents.select("incident_id", "severity", "category", "event_ts"), "incident_id")
+    placed = spread_join(placed, staff.select("staff_id", "department"), "staff_id")
+    # Stored, because fitting passes over these rows many times.
+    base = stored_rows(
+        spread_join(placed, load, "staff_id")
         .withColumns({
             "severity": F.coalesce("severity", F.lit("unknown")),
             "category": F.coalesce("category", F.lit("unknown")),
@@ -101,8 +104,7 @@ def late_risk(actions: DataFrame, incidents: DataFrame, staff: DataFrame,
             "lead_days": F.coalesce(
                 F.datediff("due_date", F.to_date("event_ts")).cast("double"), F.lit(0.0)),
             "staff_load": F.coalesce("staff_load", F.lit(0)).cast("double"),
-        })
-    )
+        }), "late-risk")
     cats = ["severity", "category", "department"]
     stages = [StringIndexer(inputCol=c, outputCol=f"_{c}_ix", handleInvalid="keep") for c in cats]
     stages += [OneHotEncoder(inputCols=[f"_{c}_ix" for c in cats],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing, rules
 from ..operators import audits, cleaning, duplicates, linking, staffing
+from ..operators.joins import spread_join
 from ..sources import tables
 from .workspace import Workspace
 
@@ -117,7 +118,7 @@ def uninterpreted_values(spark: SparkSession, root: str) -> DataFrame:
 def _register(ws: Workspace) -> DataFrame:
     """Patients with their repaired record number and the person behind them."""
     persons = ws.raw("persons").select("person_id", "full_name", "dob")
-    return ws.patients_v2.select("patient_id", "person_id", "mrn_v2").join(persons, "person_id", "left")
+    return spread_join(ws.patients_v2.select("patient_id", "person_id", "mrn_v2"), persons, "person_id")
 
 
 def master_patient_index(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +156,7 @@ def merge_duplicate_incidents(spark: SparkSession, root: str, out: str | None =
     survivors = tables.stored_rows(duplicates.surviving_reports(reports), "merge")
 
     actions = ws.clean_actions()
-    moved = actions.join(survivors, "incident_id", "left").withColumn(
+    moved = spread_join(actions, survivors, "incident_id").withColumn(
         "incident_id", F.coalesce("survivor_id", "incident_id")).select(*actions.columns)
     tables.write_table(moved, folder, "merged_actions")
     counts = (
@@ -181,13 +182,11 @@ def incident_case_files(spark: SparkSession, root: str) -> DataFrame:
     patients = _register(ws).select("patient_id", F.col("mrn_v2").alias("mrn"),
                                     F.col("full_name").alias("patient_name"))
     # The long texts join last, on the incident's own id.
-    facts = (
-        ws.linked.select("incident_id", "event_ts", "reported_ts", "category", "severity",
-                         "patient_id", "location_id", "staff_id")
-        .join(patients, "patient_id", "left")
-        .join(ws.locations().select("location_id", "location_code"), "location_id", "left")
-        .join(ws.staff().select("staff_id", "department"), "staff_id", "left")
-    )
+    facts = ws.linked.select("incident_id", "event_ts", "reported_ts", "category", "severity",
+                             "patient_id", "location_id", "staff_id")
+    facts = spread_join(facts, patients, "patient_id")
+    facts = spread_join(facts, ws.locations().select("location_id", "location_code"), "location_id")
+    facts = spread_join(facts, ws.staff().select("staff_id", "department"), "staff_id")
     texts = ws.raw("raw_incidents").select("incident_id", "description").dropDuplicates(["incident_id"])
     notes = ws.raw("raw_actions").select("action_id", "note").dropDuplicates(["action_id"])
     entry = ["action_id", "status", "overdue_status", "due_date", "completed_date", "note"]

@@ -160,16 +160,16 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return audits.audit_foreign_keys(
         {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
                                 "raw_incidents", "raw_actions")}
-        # The checked id columns are final once ids are back-filled; duplicate
-        # marks and orphan flags do not change them.
-        | {"incidents": ws.incidents("linked"), "actions": ws.action_facts()}
+        # Stored once: each reference reads the finished tables again.
+        | {"incidents": tables.stored_rows(ws.clean_incidents(), "audit"),
+           "actions": tables.stored_rows(ws.clean_actions(), "audit")}
     )
 
 
 def audit_domains(spark: SparkSession, root: str) -> DataFrame:
     """Clean values outside their allowed vocabularies, per checked column."""
     ws = _ws(spark, root)
-    return audits.audit_domains(ws.incidents("parsed"), ws.action_facts())
+    return audits.audit_domains(ws.clean_incidents(), ws.clean_actions())
 
 
 # --- reports ------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from ..functions.exprs import (
     ratio_half_up,
 )
 from ..operators import cleaning
+from ..operators.joins import spread_join
 from ..operators.lifecycle import as_of_literal
 from . import reports
 
@@ -222,7 +223,7 @@ def overdue_action_worklist(act: DataFrame, inc: DataFrame,
         "action_id", "incident_id", "staff_id", "due_date")
     details = inc.select("incident_id", "severity", "category")
     return (
-        overdue.join(details, "incident_id", "left")
+        spread_join(overdue, details, "incident_id")
         .withColumn("days_overdue", F.datediff(as_of_literal(as_of), F.col("due_date")).cast("int"))
         .select("action_id", "incident_id", "staff_id", "due_date", "days_overdue",
                 "severity", "category")

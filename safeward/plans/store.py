@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..operators import duplicates, lifecycle
+from ..operators.joins import spread_join
 from ..sources import tables
 from ..sources.schemas import (
     ACTION_COLUMNS,
@@ -186,9 +187,9 @@ def upsert_incidents(stored: DataFrame, batch_raw: DataFrame, patients_v2: DataF
                                                          "duplicate_of_incident_id")]
     touched = new.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
     everyone = stored.select(*unmarked).unionByName(new.select(*unmarked))
-    affected = everyone.join(touched, "patient_id", "left_semi")
+    affected = spread_join(everyone, touched, "patient_id", "left_semi")
     remarked = duplicates.mark_duplicates(affected).select(*INCIDENT_COLUMNS)
-    kept = stored.join(touched, "patient_id", "left_anti").select(*INCIDENT_COLUMNS)
+    kept = spread_join(stored, touched, "patient_id", "left_anti").select(*INCIDENT_COLUMNS)
     # New incidents without a patient cannot be duplicates and are not in
     # ``affected``; they enter unmarked.
     lone = (
@@ -219,7 +220,7 @@ def upsert_actions(stored: DataFrame, batch_raw_actions: DataFrame, known_incide
     waiting = F.col("orphan_flag") & F.col("incident_id").isNotNull()
     found = arrived.withColumn("_arrived", F.lit(True))
     rechecked = (
-        stored.filter(waiting).join(found, "incident_id", "left")
+        spread_join(stored.filter(waiting), found, "incident_id")
         .withColumn("orphan_flag", F.col("_arrived").isNull())
         .select(*ACTION_COLUMNS)
     )

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from ..functions import rules
 from ..functions.exprs import exact_percentile
 from ..operators import duplicates, lifecycle
+from ..operators.joins import spread_join
 from ..plans import pipeline
 from ..session import STATE_STORE
 from ..sources import tables
@@ -305,7 +306,7 @@ def duplicate_marking(spark: SparkSession, raw_path: str, patients_v2: DataFrame
             keys.read(upto=batch_id).filter(F.col("batch") == batch_id)
             .select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
         )
-        scope = keys.read(upto=batch_id).drop("batch").join(touched, "patient_id", "left_semi")
+        scope = spread_join(keys.read(upto=batch_id).drop("batch"), touched, "patient_id", "left_semi")
         marks.write(duplicates.mark_duplicates(scope), batch_id)
 
     return _run(fresh, handle, checkpoint, available_now, "duplicate_marking")
