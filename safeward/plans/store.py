@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,9 @@ def rebuild_clean_tables(spark: SparkSession, src: str, out: str,
 
 # --- report pack ------------------------------------------------------------------------
 
+#: Reports that are written at the same time.
+REPORTS_AT_ONCE = 6
+
 
 def report_catalog(inc: DataFrame, act: DataFrame, patients_v2: DataFrame, staff: DataFrame,
                    raw_incidents: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -159,13 +163,18 @@ def publish_report_pack(spark: SparkSession, src: str, out: str,
     patients_v2 = tables.read_table(spark, out, "patients_v2", PATIENTS_V2)
     staff = tables.load_raw(spark, src, "staff")
     raw_incidents = tables.load_raw(spark, src, "raw_incidents")
-    written = []
-    for name, build in report_catalog(inc, act, patients_v2, staff, raw_incidents).items():
-        path = tables.write_table(build(), f"{out.rstrip('/')}/reports", name)
-        written.append(spark.read.parquet(path).agg(
-            F.lit(name).alias("report"), F.count("*").alias("row_count"),
-            F.lit(path).alias("path")))
-    return reduce(DataFrame.unionByName, written)
+    catalog = report_catalog(inc, act, patients_v2, staff, raw_incidents)
+
+    def write(name: str) -> str:
+        return tables.write_table(catalog[name](), f"{out.rstrip('/')}/reports", name)
+
+    # Most reports are small jobs; a few at a time keep the executors busy.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        paths = dict(zip(catalog, pool.map(write, catalog), strict=True))
+    return reduce(DataFrame.unionByName, (
+        spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"),
+                                     F.lit(path).alias("path"))
+        for name, path in paths.items()))
 
 
 # --- incremental merges -----------------------------------------------------------------------

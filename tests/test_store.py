@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from safeward.plans import pipeline, store
+from safeward.plans import jobs, pipeline, store
 from safeward.plans.workspace import Workspace
 from safeward.sources import tables
 from safeward.sources.schemas import ACTIONS, INCIDENTS, RAW_INCIDENTS
@@ -80,3 +80,14 @@ def test_upserts_equal_full_builds(spark, small):
                                     ws.as_of)
     assert merged_a.schema.fieldNames() == ACTIONS.fieldNames()
     assert not compare.diff(merged_a.collect(), ws.clean_actions().collect())
+
+
+def test_report_pack_holds_every_report(spark, small):
+    pack = jobs.publish_report_pack(spark, small).collect()
+    assert len(pack) == len({r.report for r in pack}) == 29
+    for r in pack:
+        written, alone = spark.read.parquet(r.path), getattr(jobs, r.report)(spark, small)
+        assert written.columns == alone.columns, r.report
+        rows = written.collect()
+        assert len(rows) == r.row_count, r.report
+        assert not compare.diff(rows, alone.collect()), r.report
