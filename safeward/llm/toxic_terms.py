@@ -4,7 +4,8 @@ The lexicon is learned from labelled documents: words, and word beginnings, that
 come up in toxic documents far more often than chance allows. It is stored as a
 trie. A Levenshtein automaton for one edit runs over the trie while a word is read,
 so ``idi0t`` and ``idiiot`` are found like ``idiot``, and most words are given up
-after a few letters.
+after a few letters. Harmless words that are one edit away from a term are told apart
+by the documents that hold them.
 
 What a find counts for depends on the words around it. Between quotation marks, or
 after words like "said" or "called", a term is probably reported and not meant; it
@@ -36,6 +37,8 @@ CONTEXT = 5
 _QUOTED = 0.25
 #: What a misspelled term counts for until documents show otherwise.
 _MISSPELLED = 0.8
+#: How likely chance may make the further words of a stem look toxic.
+_STEM_DOUBT = 0.01
 _OPEN, _CLOSE = "\"“„«‹‘'", "\"”“»›’'"
 _REPORTS = frozenset("said says called calls wrote writes quoted quote quotes word term "
                      "sagte nannte schrieb zitat wort dit disait appelé écrit mot "
@@ -60,11 +63,13 @@ class Lexicon:
     """Terms with the probability that a document is toxic which holds the term, and
     that one is which holds it with one edit.
 
-    A key that ends in ``*`` stands for every longer word with that beginning.
+    A key that ends in ``*`` stands for every longer word with that beginning. Words in
+    ``known`` are one edit away from a term and have a probability of their own.
     """
 
     terms: dict[str, tuple[float, float]]
     base: float = 0.0
+    known: dict[str, float] = field(default_factory=dict)
     _trie: dict = field(default_factory=dict, repr=False)
     _states: dict = field(default_factory=dict, repr=False)
     _seen: dict = field(default_factory=dict, repr=False)
@@ -116,8 +121,10 @@ class Lexicon:
             if state is None:
                 break
         else:
-            found += [(self.terms[node["word"]][edits], node["word"], edits) for node, edits in state[0]
-                      if "word" in node and (not edits or len(node["word"]) >= FUZZY_FROM)]
+            keys_found = [(node["word"], edits) for node, edits in state[0]
+                          if "word" in node and (not edits or len(node["word"]) >= FUZZY_FROM)]
+            found += [(self.known[word] if edits and word in self.known else self.terms[key][edits], key, edits)
+                      for key, edits in keys_found]
         if len(self._seen) > _CACHE:
             self._seen.clear()
         self._seen[word] = max(found)
@@ -151,22 +158,31 @@ def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
     """Terms whose documents are toxic with a probability of ``least`` or more.
 
     A term is left out if chance alone would make as many of its documents toxic
-    with a probability over ``doubt``. A stem replaces the terms it covers.
+    with a probability over ``doubt``. For a stem, the documents without its commonest
+    word have to point the same way, so that several words support it; it then replaces
+    the longer stems it covers. Whole words stay, since only they are looked for with an edit.
     """
     share = n_toxic / max(1, n_toxic + n_clean)
+
+    def telling(hits: int, misses: int, doubt: float) -> bool:
+        rate = hits / max(1, hits + misses)
+        if rate < least or rate <= share:
+            return False
+        # Chernoff bound on that many toxic ones among as many documents.
+        gap = rate * math.log(rate / share) + (
+            (1 - rate) * math.log((1 - rate) / (1 - share)) if rate < 1 else 0)
+        return (hits + misses) * gap > -math.log(doubt)
+
+    commonest = {f"{word[:n]}*": word for _, word in sorted((hits, key) for key, hits in toxic.items())
+                 if not word.endswith("*") for n in STEMS if n < len(word)}
     found = {}
     for key, hits in toxic.items():
-        misses = clean.get(key, 0)
-        rate = hits / (hits + misses)
-        if share < rate:
-            # Chernoff bound on that many toxic ones among as many documents.
-            gap = rate * math.log(rate / share) + (
-                (1 - rate) * math.log((1 - rate) / (1 - share)) if rate < 1 else 0)
-            if rate >= least and (hits + misses) * gap > -math.log(doubt):
-                found[key] = (hits + 0.5) / (hits + misses + 1)
-    stems = {k[:-1] for k in found if k.endswith("*")}
+        misses, word = clean.get(key, 0), commonest.get(key)
+        if telling(hits, misses, doubt) and (
+                word is None or telling(hits - toxic[word], misses - clean.get(word, 0), _STEM_DOUBT)):
+            found[key] = (hits + 0.5) / (hits + misses + 1)
     return {k: p for k, p in sorted(found.items())
-            if not any(k[:n] in stems for n in STEMS if n < len(k.rstrip("*")))}
+            if not k.endswith("*") or not any(f"{k[:n]}*" in found for n in STEMS if n < len(k) - 1)}
 
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
@@ -200,39 +216,50 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     toxic_rows, clean_rows = rows.filter("label = 1"), rows.filter("label = 0")
     toxic = count(toxic_rows, keys)
     known = frozenset(toxic)
-    clean = count(clean_rows, lambda t: keys(t) & known)
+    clean = count(clean_rows, lambda t: keys(t) & known, 1)
     n_toxic, n_clean = toxic.pop("", 0), clean.pop("", 0)
     chosen_terms = choose_terms(toxic, clean, n_toxic, n_clean)
 
     # Any word of a toxic text that was copied many times looks suspicious so far. Counted
     # once for each word that it follows, it does so only if different texts use it.
-    suspects = Lexicon({k: (p, 0.0) for k, p in chosen_terms.items()})
+    suspects = frozenset(chosen_terms)
 
     def places(t: str | None) -> set[str]:
         words = [term(w) for w in (t or "").lower().split()]
-        return {f"{suspects.find(w)[1]} {before}" for before, w in zip(["", *words], words)
-                if suspects.find(w)[0]}
+        found = {w: held for w in set(words) if (held := keys(w) & suspects)}
+        return {f"{key} {before} {w}" for before, w in zip(["", *words], words) for key in found.get(w, ())}
 
     toxic, clean = (Counter(place.partition(" ")[0] for place in count(side, places, 1) if place)
                     for side in (toxic_rows, clean_rows))
     chosen_terms = choose_terms(toxic, clean, n_toxic, n_clean)
 
-    # Some terms are one edit away from harmless words; what that means shows in the documents.
+    # Some harmless words are one edit away from a term; the documents show which.
     first = Lexicon({k: (p, _MISSPELLED * p) for k, p in chosen_terms.items()})
 
     def misspelled(t: str | None) -> set[str]:
-        finds = (first.find(term(w)) for w in set((t or "").lower().split()))
-        return {key for _, key, edits in finds if edits}
+        finds = ((w, *first.find(w)) for w in {term(w) for w in (t or "").lower().split()})
+        return {f"{key} {w}" for w, _, key, edits in finds if edits}
 
-    toxic, clean = count(toxic_rows, misspelled), count(clean_rows, misspelled)
+    toxic, clean = count(toxic_rows, misspelled, 1), count(clean_rows, misspelled, 1)
     share = n_toxic / max(1, n_toxic + n_clean)
 
-    def weight(key: str) -> float:
-        hits, misses = toxic.get(key, 0), clean.get(key, 0)
-        lift = max(0.0, hits / max(1, hits + misses) - share) / max(1e-9, 1 - share)
-        return (_MISSPELLED + lift * (hits + misses)) / (1 + hits + misses)
-
-    return Lexicon({k: (p, p * weight(k)) for k, p in chosen_terms.items()})
+    def misspelling(pair: str, expected: float) -> float:
+        """Probability that the pair's word is its term misspelled and no word of its own."""
+        p = chosen_terms[pair.partition(" ")[0]]
+        odds = (math.log(expected / (1 - expected)) + toxic.get(pair, 0) * math.log(p / share)
+                + clean.get(pair, 0) * math.log((1 - p) / (1 - share)))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+
+    near = (toxic.keys() | clean.keys()) - {""}
+    # Words that came up once tell best what a word means that has not come up yet.
+    unseen = {k: [_MISSPELLED] for k in chosen_terms}
+    for pair in sorted(near):
+        if toxic.get(pair, 0) + clean.get(pair, 0) == 1:
+            unseen[pair.partition(" ")[0]].append(misspelling(pair, _MISSPELLED))
+    expected = {k: sum(found) / len(found) for k, found in unseen.items()}
+    own = {word: chosen_terms[key] * misspelling(f"{key} {word}", expected[key])
+           for key, _, word in (pair.partition(" ") for pair in near)}
+    return Lexicon({k: (p, p * expected[k]) for k, p in chosen_terms.items()}, known=own)
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text",
@@ -242,12 +269,12 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text",
     Every row is scored on its whole text; NULL and empty texts score 0. Columns of
     ``docs`` named ``score`` or ``predicted`` are replaced.
     """
-    terms = docs.sparkSession.sparkContext.broadcast(lexicon.terms)
+    learned = docs.sparkSession.sparkContext.broadcast((lexicon.terms, lexicon.base, lexicon.known))
     loaded: list[Lexicon] = []
 
     def score(batch: dict[str, list]) -> dict[str, list]:
         if not loaded:
-            loaded.append(Lexicon(terms.value))
+            loaded.append(Lexicon(*learned.value))
         return {"score": [loaded[0].score(t) for t in batch["_text"]]}
 
     return with_columns(docs.drop("score", "predicted").withColumn("_text", F.col(text)), ["_text"],

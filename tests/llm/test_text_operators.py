@@ -103,6 +103,23 @@ def _labelled(spark, mark):
     return docs, labels
 
 
+def test_learned_terms_are_found_misspelled(spark):
+    # Made-up words: "crumblefoot" is harmless and one edit away from the term.
+    docs, labels = _labelled(spark, "grumblefoot")
+    harmless = spark.createDataFrame([(2000 + i, f"item{i} crumblefoot", 0) for i in range(20)],
+                                     "doc_id long, text string, label int")
+    lexicon = toxic_terms.learn(docs.unionByName(harmless.drop("label")),
+                                labels.unionByName(harmless.drop("text")), "label")
+    for word in ("grumblefoot", "gumblefoot", "gruumblefoot", "gr0mblefoot", "grumblefot"):
+        assert lexicon.score(f"you {word} there") > 0.5, word
+    assert lexicon.score("a crumblefoot there") < 0.1 and lexicon.score("a grumpy man") == 0
+
+
+def test_stems_need_several_words():
+    toxic = {"idiot": 60, "idio*": 61, "grumpy": 30, "grumbler": 30, "grum*": 60, "grumb*": 30}
+    assert set(toxic_terms.choose_terms(toxic, {}, 100, 1000)) == {"idiot", "grumpy", "grumbler", "grum*"}
+
+
 def test_models_tell_unseen_documents_apart(spark):
     docs, labels = _labelled(spark, "grumblefoot")
     lexicon = toxic_terms.learn(docs, labels, "label")
