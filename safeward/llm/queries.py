@@ -103,13 +103,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_totals(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Documents, tokens and characters by source and language, from a first full batch.
 
+    The batch is committed twice, as by a job that is started again, and counts once.
     ``tokenizers`` is the folder of the rank files, by default ``TOKENIZER_DIR``.
     """
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = _read(spark, root, "documents").select(
         "source", "lang", "text", F.char_length("text").alias("characters"))
     rollup = scratch_root(spark, "token-totals")
-    token_counts.commit_batch(token_counts.signed(token_counts.with_tokens(docs, ranks)), rollup, "first")
+    changes = token_counts.signed(token_counts.with_tokens(docs, ranks))
+    for _ in range(2):
+        token_counts.commit_batch(changes, rollup, "first")
     return token_counts.totals(spark, rollup)
 
 

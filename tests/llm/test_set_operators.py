@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from safeward.llm import neighbours, packing, source_mix, token_counts
+from safeward.llm import neighbours, packing, queries, source_mix, token_counts
 from safeward.llm.words import word_count
 
 
@@ -98,3 +98,20 @@ def test_token_totals_follow_changes(spark, tmp_path, ranks):
     assert totals() == [("bytes", 3, 250_003, 250_005)]
     token_counts.commit_batch(token_counts.signed(counted("ab ab", "x" * 250_000, None), -1), rollup, "3")
     assert totals() == []
+
+
+def test_full_batch_committed_again_counts_once(spark, tmp_path, ranks, monkeypatch):
+    rows = [("s", "en", "abc"), ("s", "en", "ab ab"), ("t", None, None)]
+    spark.createDataFrame(rows, "source string, lang string, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    (tmp_path / "byte_bpe_multi_50k.tiktoken").write_bytes((tmp_path / "bytes.tiktoken").read_bytes())
+    commits, commit = [], token_counts.commit_batch
+
+    def noted(changes, rollup, batch):
+        commit(changes, rollup, batch)
+        commits.append((batch, {tuple(r) for r in token_counts.totals(spark, rollup).collect()}))
+
+    monkeypatch.setattr(token_counts, "commit_batch", noted)
+    got = {tuple(r) for r in queries.token_totals(spark, str(tmp_path), str(tmp_path)).collect()}
+    assert got == {("s", "en", "byte_bpe_multi_50k", 2, 5, 8), ("t", None, "byte_bpe_multi_50k", 1, 0, 0)}
+    assert commits == [("first", got)] * 2
