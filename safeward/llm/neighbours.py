@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import stored_rows
 
-#: Vectors that the parts are learned on, at most.
+#: Different vectors that the parts are learned on, at most.
 SAMPLE = 8_000
 #: Candidates and queries that are compared in one task, about.
 CANDIDATES, QUERIES = 16_384, 8_192
@@ -160,7 +160,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, parts: int = 3
                 F.coalesce(is_query, F.lit(False)).alias("asks"))
         .distinct(), "neighbours")
     size = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = [r.vector for r in rows.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).collect()]
+    # Copies would find each other at once and hide how many parts other vectors need to visit.
+    place = F.xxhash64("vector")
+    last = rows.select(place.alias("place")).distinct().orderBy("place").limit(SAMPLE).agg(F.max("place")).first()[0]
+    sample = [r.vector for r in rows.filter(place <= F.lit(last)).select("vector").distinct()
+              .orderBy(place, "vector").collect()]
     weights, probes = learn_router(_matrix(sample, size), parts, recall)
 
     def file(batches):

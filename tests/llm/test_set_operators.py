@@ -72,6 +72,23 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_do_not_lower_the_recall_of_other_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE", 2000)
+    vectors = np.random.default_rng(5).normal(size=(4000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    # A third of all rows are copies of the two vectors that come first by hash.
+    first = [r.vec_id for r in frame.orderBy(F.xxhash64("embedding")).limit(2).collect()]
+    copies = spark.createDataFrame([(4000 + i, vectors[first[i % 2]].tolist()) for i in range(2000)], frame.schema)
+    everything = np.concatenate((vectors, vectors[[first[i % 2] for i in range(2000)]]))
+    got = neighbours.nearest_neighbours(
+        frame.unionByName(copies), (F.col("vec_id") % 20 == 0) & (F.col("vec_id") < 4000)).toPandas()
+    near = vectors[::20] @ everything.T
+    near[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    least = np.sort(near, axis=1)[:, -20] - 1e-9
+    assert len(got) == 200 * 20
+    assert (got["score"] >= least[got["query_id"] // 20]).mean() >= 0.9
+
+
 @pytest.fixture
 def ranks(tmp_path):
     # A vocabulary of single bytes and one pair, made up for the test.
