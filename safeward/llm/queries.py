@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import scratch_root, table_path
-from . import (near_copies, neighbours, packing, quality_model, quality_votes, repeated_passages,
+from . import (near_copies, neighbours, packing, phrases, quality_model, quality_votes, repeated_passages,
                source_mix, token_counts, toxic_terms, url_rules)
 from .words import word_count
 
@@ -119,3 +119,8 @@ def token_totals(spark: SparkSession, root: str, tokenizers: str | None = None)
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures of every document's text, and whether rules that vote would keep it."""
     return quality_votes.judge_quality(_read(spark, root, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return phrases.strongest_phrases(_read(spark, root, "documents"))
