@@ -35,7 +35,7 @@ GROWTH = 4
 #: Pairs expanded in one round, in all languages together; what every task gets.
 ROUND_PAIRS = 1_000_000
 #: Bytes of text that a task reads before it hands on the counts.
-BLOCK = 2_000_000
+BLOCK = 500_000
 #: Bits of the filter of frequent words.
 FILTER_BITS = 1 << 26
 
@@ -54,9 +54,10 @@ def _powers(base: int, many: int) -> np.ndarray:
 
 def _word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A 64-bit hash of each word: its bytes as the digits of a number to an odd base."""
-    many = max(2 * BLOCK, len(text))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * _powers(base, many)[:len(text)])))
-    return (sums[ends] - sums[starts]) * _powers(pow(base, -1, 2**64), many)[starts]
+    powers = _powers(base, max(2 * BLOCK, len(text)) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * powers[:len(text)])))
+    top = len(powers) - 1  # every word is shifted up to there, and then back by the same step
+    return (sums[ends] - sums[starts]) * powers[top - starts] * np.uint64(pow(base, -top, 2**64))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
