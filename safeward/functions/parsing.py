@@ -93,3 +93,25 @@ def date_flag(c: Column, parsed: Column,
         .when(c.isNull() | F.trim(c).isin(*missing), F.lit(rules.MISSING))
         .otherwise(F.lit(rules.UNPARSABLE))
     )
+
+
+#: The three ways in which birth dates are typed.
+_BIRTH_DATE = (r"\A(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
+               r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4})\z")
+
+
+def typed_day(text: Column) -> Column:
+    """The date that ``YYYY-MM-DD``, ``YYYY/MM/DD`` or ``DD.MM.YYYY`` names, if it is real."""
+    dotted = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return F.when(F.substring(text, 3, 1) == ".", dotted).otherwise(
+        F.translate(text, "/", "-")).try_cast("date")
+
+
+def birth_date(text: Column) -> Column:
+    """A typed birth date, or NULL if it is no real date."""
+    return F.when(text.rlike(_BIRTH_DATE), typed_day(text))
+
+
+def reduced(text: Column) -> Column:
+    """``text`` in lower case with nothing but its letters, of any alphabet, and digits 0-9."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}0-9]", "")

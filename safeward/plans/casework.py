@@ -17,16 +17,6 @@ from .workspace import Workspace
 
 #: A date at the start of a typed time, whatever follows it.
 _LEADING_DATE = r"^ *([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})"
-#: The three ways in which birth dates are typed.
-_BIRTH_DATE = (r"\A(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
-               r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4})\z")
-
-
-def _day(text: Column) -> Column:
-    """The date that ``YYYY-MM-DD``, ``YYYY/MM/DD`` or ``DD.MM.YYYY`` names, if it is real."""
-    dotted = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    return F.when(F.substring(text, 3, 1) == ".", dotted).otherwise(
-        F.translate(text, "/", "-")).try_cast("date")
 
 
 def link_staff_by_badge(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +44,7 @@ def standardized_event_log(spark: SparkSession, root: str) -> DataFrame:
     reported = F.to_date(parsing.parse_time(F.col("reported_ts")))
     dates = {
         "exact": F.to_date(parsing.parse_time(typed)),
-        "date": _day(F.regexp_extract(typed, _LEADING_DATE, 1)),
+        "date": parsing.typed_day(F.regexp_extract(typed, _LEADING_DATE, 1)),
         "relative": F.when(low.contains("yesterday"), F.date_sub(reported, 1))
         .when(low.contains("around"), reported),
     }
@@ -128,11 +118,10 @@ def master_patient_index(spark: SparkSession, root: str) -> DataFrame:
     that has one.
     """
     ws = Workspace(spark, root)
-    dob = F.col("dob")
     values = {
         "mrn": F.nullif("mrn_v2", F.lit("")),
         "full_name": F.nullif(F.trim("full_name"), F.lit("")),
-        "birth_date": F.when(dob.rlike(_BIRTH_DATE), _day(dob)),
+        "birth_date": parsing.birth_date(F.col("dob")),
     }
     known = _register(ws).select("patient_id", *(v.alias(c) for c, v in values.items()))
     clusters = audits.patient_clusters(ws.patients_v2).select("patient_id", "cluster_id")
