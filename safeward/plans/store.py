@@ -16,6 +16,7 @@ from ..functions import rules
 from ..operators import duplicates, lifecycle
 from ..operators.joins import spread_join
 from ..sources import tables
+from ..sources.buckets import BucketedTable, hash_bucket, numbers, range_bucket
 from ..sources.schemas import (
     ACTION_COLUMNS,
     ACTIONS,
@@ -190,7 +191,11 @@ def upsert_incidents(stored: DataFrame, batch_raw: DataFrame, patients_v2: DataF
     new incident and kept for everyone else. The result equals a full rebuild
     over the old and new reports together.
     """
-    new = pipeline.link_incidents(pipeline.incident_facts(batch_raw), patients_v2, locations)
+    return merge_incidents(stored, pipeline.link_incidents(pipeline.incident_facts(batch_raw), patients_v2, locations))
+
+
+def merge_incidents(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`upsert_incidents` for reports that are cleaned and linked already."""
     new = new.join(stored.select("incident_id"), "incident_id", "left_anti")
     unmarked = [c for c in INCIDENT_COLUMNS if c not in ("suspected_duplicate",
                                                          "duplicate_of_incident_id")]
@@ -235,3 +240,92 @@ def upsert_actions(stored: DataFrame, batch_raw_actions: DataFrame, known_incide
     )
     unchanged = stored.filter(~F.coalesce(waiting, F.lit(False))).select(*ACTION_COLUMNS)
     return unchanged.unionByName(rechecked).unionByName(new)
+
+
+# --- merges into bucketed tables ---------------------------------------------------------------
+
+#: Buckets of the stored incidents when the table is made.
+PATIENT_BUCKETS = 256
+#: Neighbouring ids in one bucket of the stored actions and of the orphans that wait.
+ID_WIDTH = 1 << 20
+
+
+class IncidentStore:
+    """Stored clean incidents in buckets by patient.
+
+    Duplicate marks depend on incidents of the same patient only, so a batch of reports
+    changes nothing outside the buckets of its patients. Incidents without a patient lie
+    in buckets by their own id. ``buckets`` must stay the same for the life of a table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = PATIENT_BUCKETS):
+        self.table = BucketedTable(spark, root, "incidents_by_patient")
+        self.bucket = hash_bucket(buckets, F.col("patient_id"), F.col("incident_id"))
+        self.alone = hash_bucket(buckets, F.lit(None), F.col("incident_id"))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def rebuild(self, incidents: DataFrame) -> None:
+        """Store ``incidents`` in place of all earlier ones."""
+        self.table.replace(incidents.select(*INCIDENT_COLUMNS), self.bucket)
+
+    def merge(self, batch_raw: DataFrame, patients_v2: DataFrame, locations: DataFrame) -> list[int]:
+        """Merge raw reports as :func:`upsert_incidents` does; returns the buckets rewritten.
+
+        A report that was stored before its patient was known lies in the bucket of its
+        own id, so a copy of it that arrives later is looked for there as well.
+        """
+        new = tables.stored_rows(pipeline.link_incidents(
+            pipeline.incident_facts(batch_raw), patients_v2, locations), "incident-batch")
+        places = sorted({*numbers(new, self.bucket), *numbers(new, self.alone)})
+        known = self.table.read(places).select("incident_id")
+        new = tables.stored_rows(new.join(known, "incident_id", "left_anti"), "incident-batch")
+        touched = numbers(new, self.bucket)
+        if touched:
+            self.table.replace(merge_incidents(self.table.read(touched), new), self.bucket, touched)
+        return touched
+
+
+class ActionStore:
+    """Stored clean actions in buckets of neighbouring ids, and a list of orphans that wait.
+
+    The list has the id and incident id of each orphan that names an incident, in buckets
+    of neighbouring incident ids. Newly arrived incidents are looked up only there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, width: int = ID_WIDTH):
+        self.table = BucketedTable(spark, root, "actions_by_id")
+        self.waiting = BucketedTable(spark, root, "waiting_actions")
+        self.bucket = range_bucket(width, F.col("action_id"))
+        self.place = range_bucket(width, F.col("incident_id"))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _waiting(self, actions: DataFrame) -> DataFrame:
+        return actions.filter(F.col("orphan_flag") & F.col("incident_id").isNotNull()).select("incident_id", "action_id")
+
+    def rebuild(self, actions: DataFrame) -> None:
+        """Store ``actions`` in place of all earlier ones."""
+        self.table.replace(actions.select(*ACTION_COLUMNS), self.bucket)
+        self.waiting.replace(self._waiting(self.table.read()), self.place)
+
+    def merge(self, batch_raw_actions: DataFrame, known_incidents: DataFrame, batch_raw_incidents: DataFrame,
+              as_of: str | _dt.date | None = rules.DEFAULT_AS_OF) -> list[int]:
+        """Merge actions and incidents as :func:`upsert_actions` does; returns the buckets rewritten.
+
+        The actions are committed before the list, and an entry of the list that no longer
+        waits does no harm, so a merge that was stopped can be run again.
+        """
+        arrived = batch_raw_incidents.select("incident_id").distinct()
+        found = self.waiting.read(numbers(arrived, self.place)).join(arrived, "incident_id", "left_semi")
+        touched = sorted({*numbers(batch_raw_actions, self.bucket), *numbers(found, self.bucket)})
+        if touched:
+            self.table.replace(upsert_actions(
+                self.table.read(touched), batch_raw_actions, known_incidents, batch_raw_incidents, as_of), self.bucket, touched)
+            now = self._waiting(self.table.read(touched))
+            places = sorted({*numbers(now, self.place), *numbers(found, self.place)})
+            elsewhere = self.waiting.read(places).filter(~self.bucket.isin(touched))
+            self.waiting.replace(elsewhere.unionByName(now), self.place, places)
+        return touched

@@ -84,7 +84,8 @@ def _pointer(spark: SparkSession, root: str, name: str) -> tuple[str, str] | Non
     return version, tag
 
 
-def _commit(spark: SparkSession, root: str, name: str, text: str) -> None:
+def commit(spark: SparkSession, root: str, name: str, text: str) -> None:
+    """Make ``text``, a line with a version and a tag, the table's current state in one step."""
     commits = _commits(spark, root, name)
     number = int(commits[-1][-12:]) + 1 if commits else 1
     fs, path, jvm = _fs(spark, f"{root.rstrip('/')}/{name}/_commit-{number:012d}")
@@ -121,7 +122,7 @@ def write_table(df: DataFrame, root: str, name: str, tag: str = "") -> str:
     version = f"v-{uuid.uuid4().hex}"
     target = f"{root.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(target)
-    _commit(spark, root, name, f"{version} {tag}".strip())
+    commit(spark, root, name, f"{version} {tag}".strip())
     return target
 
 
@@ -130,6 +131,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that folder ``path`` has a subfolder ``column=value`` for."""
+    fs, jpath, _ = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return [n.partition("=")[2] for n in names if n.startswith(f"{column}=")]
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read the committed version of stored table ``name``."""

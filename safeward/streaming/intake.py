@@ -28,6 +28,7 @@ from ..operators.joins import spread_join
 from ..plans import pipeline
 from ..session import STATE_STORE
 from ..sources import tables
+from ..sources.buckets import numbers, range_bucket
 from ..sources.schemas import ACTION_COLUMNS, INCIDENT_COLUMNS, RAW_ACTIONS, RAW_INCIDENTS
 
 #: Clean incident columns produced at intake (duplicate marks come later).
@@ -74,11 +75,32 @@ class BatchLog:
         df = self.spark.read.schema(full).parquet(self.root)
         return df if upto is None else df.filter(F.col("batch") <= upto)
 
-    def latest(self, key: str, upto: int | None = None) -> DataFrame:
-        """The most recently written row of each ``key``."""
-        df = self.read(upto)
-        last = df.groupBy(key).agg(F.max("batch").alias("batch"))
-        return df.join(last, [key, "batch"]).drop("batch")
+
+class RangeLog(BatchLog):
+    """A batch log in ranges of ``width`` neighbouring ids, for reading only near given ids.
+
+    Ids are given out in order, so a micro-batch writes to few ranges, and what it has
+    to read again does not grow with the number of batches before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, width: int = 1 << 20):
+        super().__init__(spark, root, schema)
+        self.key, self.place = key, range_bucket(width, F.col(key))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select(*self.schema.fieldNames(), self.place.alias("near"), F.lit(batch_id).alias("batch"))
+         .write.partitionBy("near", "batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.root))
+
+    def near(self, ids: DataFrame, upto: int) -> DataFrame:
+        """Rows up to batch ``upto`` in the ranges that the keys of ``ids`` lie in."""
+        held = set(tables.subfolders(self.spark, self.root, "near"))
+        folders = [f"{self.root}/near={k}" for k in numbers(ids, self.place) if str(k) in held]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        full = StructType([*self.schema.fields]).add("near", "integer").add("batch", "long")
+        return (self.spark.read.schema(full).option("basePath", self.root).parquet(*folders)
+                .filter(F.col("batch") <= upto).select(*self.schema.fieldNames()))
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -220,9 +242,10 @@ def action_intake(spark: SparkSession, raw_actions_path: str, raw_incidents_path
 
     Both inputs are read by one query (a union of the two streams), so each
     micro-batch first records its new incident ids, then flags its new actions
-    against every id known so far, and finally clears the flag of stored
-    orphan actions whose incident has just arrived. Nothing can slip between
-    two independent queries.
+    against the ids known so far, and finally clears the flag of earlier orphans
+    whose incident has just arrived. Nothing can slip between two independent
+    queries. Orphans that name an incident wait in a list by incident id; ids and
+    list are read only near the ids of the micro-batch.
     """
     acts = pipeline.action_rows(file_stream(spark, raw_actions_path, RAW_ACTIONS,
                                             max_files_per_trigger), as_of)
@@ -236,28 +259,27 @@ def action_intake(spark: SparkSession, raw_actions_path: str, raw_incidents_path
             allowMissingColumns=True)
         .dropDuplicates(["kind", "key"])
     )
-    ids = BatchLog(spark, f"{sink.rstrip('/')}/_incident_ids", StructType.fromDDL("incident_id long"))
-    log = None
+    root = sink.rstrip("/")
+    ids = RangeLog(spark, f"{root}/_incident_ids", StructType.fromDDL("incident_id long"), "incident_id")
+    state = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal log
         batch = batch.persist()
-        new_ids = batch.filter(F.col("kind") == "incident").select("incident_id")
-        ids.write(new_ids, batch_id)
-        known = ids.read(upto=batch_id).select("incident_id")
-        new_actions = lifecycle.flag_orphans(
-            batch.filter(F.col("kind") == "action").select(*action_cols), known)
-        new_actions = new_actions.select(*ACTION_COLUMNS)
-        if log is None:
-            log = BatchLog(spark, f"{sink.rstrip('/')}/actions", _fields(new_actions, ACTION_COLUMNS))
-        earlier = log.latest("action_id", upto=batch_id - 1).filter(F.col("orphan_flag"))
-        arrived = ids.read(upto=batch_id).filter(F.col("batch") == batch_id).select("incident_id")
+        arrived = batch.filter(F.col("kind") == "incident").select("incident_id")
+        ids.write(arrived, batch_id)
+        actions = batch.filter(F.col("kind") == "action").select(*action_cols)
+        named = actions.select("incident_id").filter(F.col("incident_id").isNotNull())
+        flagged = lifecycle.flag_orphans(actions, ids.near(named, batch_id)).select(*ACTION_COLUMNS)
+        if not state:
+            fields = _fields(flagged, ACTION_COLUMNS)
+            state["actions"] = BatchLog(spark, f"{root}/actions", fields)
+            state["waiting"] = RangeLog(spark, f"{root}/_waiting", fields, "incident_id")
+        # An incident arrives once, so an orphan is cleared once and may stay in the list.
         cleared = (
-            earlier.join(arrived.distinct(), "incident_id", "left_semi")
-            .withColumn("orphan_flag", F.lit(False))
-            .select(*ACTION_COLUMNS)
-        )
-        log.write(new_actions.unionByName(cleared), batch_id)
+            state["waiting"].near(arrived, batch_id - 1).join(arrived, "incident_id", "left_semi")
+            .withColumn("orphan_flag", F.lit(False)).select(*ACTION_COLUMNS))
+        state["actions"].write(flagged.unionByName(cleared), batch_id)
+        state["waiting"].write(flagged.filter("orphan_flag and incident_id is not null"), batch_id)
         batch.unpersist()
 
     return _run(unified, handle, checkpoint, available_now, "action_intake")

@@ -20,7 +20,7 @@ def test_stopped_write_keeps_old_table(spark, tmp_path, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(tables, "_commit", stopped)  # rows are written, the commit is not
+        m.setattr(tables, "commit", stopped)  # rows are written, the commit is not
         with pytest.raises(KeyboardInterrupt):
             tables.write_table(spark.range(2, 3), root, "t", tag="2")
     assert (_value(spark, root), tables.current_tag(spark, root, "t")) == (1, "1")

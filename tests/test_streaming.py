@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import compare
 from safeward.plans import jobs
@@ -98,3 +99,20 @@ def test_duplicate_marking_stream_updates_earlier_marks(spark, small, scratch):
     got = intake.read_marks(spark, sink)
     expected = ws.marked.select("incident_id", "suspected_duplicate", "duplicate_of_incident_id")
     assert not compare.diff(got.collect(), expected.collect())
+
+
+def test_work_near_given_ids_stays_flat(spark, scratch):
+    """However many batches came before, a batch reads only its own range and the batches in it."""
+    log = intake.RangeLog(spark, f"{scratch}/log", StructType.fromDDL("id long"), "id", width=10)
+    read = []
+    for n in range(50):
+        new = spark.range(5 * n, 5 * n + 5)
+        log.write(new, n)
+        if n % 7 == 0:
+            log.write(new, n)  # the batch is replayed
+        near = log.near(new, n)
+        assert near.count() == 5 * (n % 2 + 1)
+        read.append(len(near.inputFiles()))
+    assert max(read[40:]) <= max(read[:10])
+    assert log.near(spark.range(1000, 1001), 50).count() == 0
+    assert log.near(spark.range(5), 0).count() == 5 and log.near(spark.range(5, 10), 0).count() == 5
