@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audits, cleaning, duplicates, lifecycle, linking
 from ..sources import tables
+from ..sources.schemas import RAW_TABLES
 from . import pipeline, reports, scorecards
 from .workspace import Workspace
 
@@ -144,32 +145,34 @@ def patient_record_clusters(spark: SparkSession, root: str) -> DataFrame:
 # --- audits ---------------------------------------------------------------------
 
 
-def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
-    """NULL and repeated keys in every raw and clean table."""
+def _clean_tables(ws: Workspace, stored: str | None) -> dict[str, DataFrame]:
+    """Both clean tables: those in folder ``stored``, or else built and stored for this audit."""
+    if stored:
+        return {"incidents": tables.read_table(ws.spark, stored, "incidents"),
+                "actions": tables.read_table(ws.spark, stored, "actions")}
+    return {"incidents": tables.stored_rows(ws.clean_incidents(), "audit"),
+            "actions": tables.stored_rows(ws.clean_actions(), "audit")}
+
+
+def audit_primary_keys(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """NULL and repeated keys in every raw and clean table.
+
+    All audits check the clean tables that :func:`rebuild_clean_tables` left in folder
+    ``stored``, and without one build them first.
+    """
     ws = _ws(spark, root)
-    named = {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
-                                    "raw_incidents", "raw_actions")}
-    named["incidents"] = ws.clean_incidents()
-    named["actions"] = ws.clean_actions()
-    return audits.audit_primary_keys(named)
+    return audits.audit_primary_keys({n: ws.raw(n) for n in RAW_TABLES} | _clean_tables(ws, stored))
 
 
-def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+def audit_foreign_keys(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Non-NULL ids that name no parent row, per reference between tables."""
     ws = _ws(spark, root)
-    return audits.audit_foreign_keys(
-        {n: ws.raw(n) for n in ("persons", "patients", "staff", "locations",
-                                "raw_incidents", "raw_actions")}
-        # Stored once: each reference reads the finished tables again.
-        | {"incidents": tables.stored_rows(ws.clean_incidents(), "audit"),
-           "actions": tables.stored_rows(ws.clean_actions(), "audit")}
-    )
+    return audits.audit_foreign_keys({n: ws.raw(n) for n in RAW_TABLES} | _clean_tables(ws, stored))
 
 
-def audit_domains(spark: SparkSession, root: str) -> DataFrame:
+def audit_domains(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Clean values outside their allowed vocabularies, per checked column."""
-    ws = _ws(spark, root)
-    return audits.audit_domains(ws.clean_incidents(), ws.clean_actions())
+    return audits.audit_domains(**_clean_tables(_ws(spark, root), stored))
 
 
 # --- reports ------------------------------------------------------------------------
@@ -425,61 +428,60 @@ def action_completion_time(spark, root):
 # --- streams ------------------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    from ..sources.tables import scratch_root
-    root = scratch_root(spark, purpose)
+def _stream_dirs(spark: SparkSession, purpose: str, out: str | None) -> tuple[str, str]:
+    """Folders for a stream's tables and its progress, within ``out``.
+
+    A stream started again with the same ``out`` goes on where it stopped. Without one
+    it starts afresh in a new folder beside the session's checkpoints.
+    """
+    root = out.rstrip("/") if out else tables.scratch_root(spark, purpose)
     return f"{root}/data", f"{root}/_checkpoint"
 
 
-def stream_incident_intake(spark, root):
+def stream_incident_intake(spark, root, out: str | None = None):
     """Stream the raw reports through intake cleaning and read back the appended table."""
     from ..streaming import intake
-    from ..sources.tables import table_path
     ws = _ws(spark, root)
-    sink, ckpt = _stream_dirs(spark, "stream_incident_intake")
-    intake.incident_intake(spark, table_path(root, "raw_incidents"), ws.patients_v2,
+    sink, ckpt = _stream_dirs(spark, "stream_incident_intake", out)
+    intake.incident_intake(spark, tables.table_path(root, "raw_incidents"), ws.patients_v2,
                            ws.locations(), sink, ckpt).awaitTermination()
     return intake.read_intake(spark, sink)
 
 
-def stream_daily_volume(spark, root):
+def stream_daily_volume(spark, root, out: str | None = None):
     """Stream reports into running per-day counts and read the counts back."""
     from ..streaming import intake
-    from ..sources.tables import table_path
-    store, ckpt = _stream_dirs(spark, "stream_daily_volume")
-    intake.daily_volume_stream(spark, table_path(root, "raw_incidents"), store,
+    store, ckpt = _stream_dirs(spark, "stream_daily_volume", out)
+    intake.daily_volume_stream(spark, tables.table_path(root, "raw_incidents"), store,
                                ckpt).awaitTermination()
     return intake.read_daily_volume(spark, store)
 
 
-def stream_spike_alerts(spark, root):
+def stream_spike_alerts(spark, root, out: str | None = None):
     """Stream reports into day counts and read back the spike alerts raised."""
     from ..streaming import intake
-    from ..sources.tables import table_path
-    store, ckpt = _stream_dirs(spark, "stream_spike_alerts")
+    store, ckpt = _stream_dirs(spark, "stream_spike_alerts", out)
     alerts = f"{store}/_alerts"
-    intake.daily_volume_stream(spark, table_path(root, "raw_incidents"), store, ckpt,
+    intake.daily_volume_stream(spark, tables.table_path(root, "raw_incidents"), store, ckpt,
                                alerts=alerts).awaitTermination()
     return intake.read_alerts(spark, alerts)
 
 
-def stream_action_intake(spark, root):
+def stream_action_intake(spark, root, out: str | None = None):
     """Stream actions and incidents into clean actions with correct orphan flags."""
     from ..streaming import intake
-    from ..sources.tables import table_path
-    sink, ckpt = _stream_dirs(spark, "stream_action_intake")
-    intake.action_intake(spark, table_path(root, "raw_actions"), table_path(root, "raw_incidents"),
+    sink, ckpt = _stream_dirs(spark, "stream_action_intake", out)
+    intake.action_intake(spark, tables.table_path(root, "raw_actions"), tables.table_path(root, "raw_incidents"),
                          sink, ckpt).awaitTermination()
     return intake.read_actions(spark, sink)
 
 
-def stream_duplicate_marking(spark, root):
+def stream_duplicate_marking(spark, root, out: str | None = None):
     """Stream reports into duplicate marks that update earlier incidents."""
     from ..streaming import intake
-    from ..sources.tables import table_path
     ws = _ws(spark, root)
-    sink, ckpt = _stream_dirs(spark, "stream_duplicate_marking")
-    intake.duplicate_marking(spark, table_path(root, "raw_incidents"), ws.patients_v2,
+    sink, ckpt = _stream_dirs(spark, "stream_duplicate_marking", out)
+    intake.duplicate_marking(spark, tables.table_path(root, "raw_incidents"), ws.patients_v2,
                              ws.locations(), sink, ckpt).awaitTermination()
     return intake.read_marks(spark, sink)
 
@@ -487,25 +489,22 @@ def stream_duplicate_marking(spark, root):
 # --- stored tables ------------------------------------------------------------------------
 
 
-def load_raw_tables(spark, root):
+def load_raw_tables(spark, root, out: str | None = None):
     """Validate and store typed copies of the six raw tables; profile each."""
-    from ..sources.tables import scratch_root
     from . import store
-    return store.load_raw_tables(spark, root, scratch_root(spark, "load_raw_tables"))
+    return store.load_raw_tables(spark, root, out or tables.scratch_root(spark, "load_raw_tables"))
 
 
-def rebuild_clean_tables(spark, root):
+def rebuild_clean_tables(spark, root, out: str | None = None):
     """Rebuild the stored patient, incident and action tables end to end."""
-    from ..sources.tables import scratch_root
     from . import store
-    return store.rebuild_clean_tables(spark, root, scratch_root(spark, "rebuild_clean_tables"))
+    return store.rebuild_clean_tables(spark, root, out or tables.scratch_root(spark, "rebuild_clean_tables"))
 
 
-def publish_report_pack(spark, root):
+def publish_report_pack(spark, root, out: str | None = None):
     """Rebuild the clean tables and write each of the twenty-nine reports to its folder."""
-    from ..sources.tables import scratch_root
     from . import store
-    return store.publish_report_pack(spark, root, scratch_root(spark, "publish_report_pack"))
+    return store.publish_report_pack(spark, root, out or tables.scratch_root(spark, "publish_report_pack"))
 
 
 # --- sampling and learned models ----------------------------------------------------------

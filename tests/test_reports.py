@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import compare
 from safeward.functions.exprs import pct, ratio_half_up
-from safeward.plans import casework, jobs, matching, reports
+from safeward.plans import casework, jobs, matching, reports, trends
 from safeward.plans.sql import reference_queries
 
 REFS = reference_queries()
@@ -75,7 +75,7 @@ def test_under_reporting_keeps_silent_departments(spark):
 
 
 def _check(spark, name, folder):
-    df = next(getattr(m, name) for m in (casework, matching, jobs) if hasattr(m, name))(spark, folder)
+    df = next(getattr(m, name) for m in (casework, matching, trends, jobs) if hasattr(m, name))(spark, folder)
     cols, expected = compare.duck_rows(REFS[name], folder)
     assert df.columns == cols
     problem = compare.diff([tuple(r) for r in df.collect()], expected)

@@ -116,3 +116,11 @@ def test_work_near_given_ids_stays_flat(spark, scratch):
     assert max(read[40:]) <= max(read[:10])
     assert log.near(spark.range(1000, 1001), 50).count() == 0
     assert log.near(spark.range(5), 0).count() == 5 and log.near(spark.range(5, 10), 0).count() == 5
+
+
+@pytest.mark.parametrize("name", ["stream_incident_intake", "stream_daily_volume", "stream_action_intake",
+                                  "stream_duplicate_marking"])
+def test_streams_go_on_in_the_same_folder(spark, small, scratch, name):
+    """A second run finds nothing new, and what was read before is still there once."""
+    first = getattr(jobs, name)(spark, small, scratch).collect()
+    assert first and not compare.diff(getattr(jobs, name)(spark, small, scratch).collect(), first)
