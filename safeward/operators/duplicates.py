@@ -121,15 +121,17 @@ def best_partners(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS
     )
 
 
-def mark_duplicates(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS) -> DataFrame:
+def mark_duplicates(incidents: DataFrame, bucket_bits: int = successor.BUCKET_BITS,
+                    materialized: bool = False) -> DataFrame:
     """Add ``suspected_duplicate`` (never NULL) and ``duplicate_of_incident_id``.
 
     Only the lower id of a pair is marked; the relation is not made transitive
-    and no row is removed.
+    and no row is removed. ``materialized`` says ``incidents`` is already stored.
     """
     # Checkpointed once: the search and the final join both read these rows,
     # which are narrow typed columns, instead of re-running the cleaning.
-    base = _cut(incidents.drop("suspected_duplicate", "duplicate_of_incident_id"))
+    base = incidents.drop("suspected_duplicate", "duplicate_of_incident_id")
+    base = base if materialized else _cut(base)
     marks = best_partners(base, bucket_bits, materialized=True).drop("match_score")
     return (
         base.join(marks, "incident_id", "left")

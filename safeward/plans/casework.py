@@ -180,7 +180,8 @@ def incident_case_files(spark: SparkSession, root: str) -> DataFrame:
     notes = ws.raw("raw_actions").select("action_id", "note").dropDuplicates(["action_id"])
     entry = ["action_id", "status", "overdue_status", "due_date", "completed_date", "note"]
     actions = (
-        ws.action_facts().filter(F.col("incident_id").isNotNull()).join(notes, "action_id")
+        # Orphans go first: many may share an id that names no incident.
+        ws.clean_actions().filter("not orphan_flag").join(notes, "action_id")
         .groupBy("incident_id").agg(F.array_sort(F.collect_list(F.struct(*entry))).alias("actions"))
     )
     none = F.array().cast(actions.schema["actions"].dataType)

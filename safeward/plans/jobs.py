@@ -519,11 +519,9 @@ def sample_incidents_for_review(spark, root, seed: int = 20240901):
 
 
 def _described(ws: Workspace) -> DataFrame:
-    raw = ws.raw("raw_incidents").select("incident_id", "description").dropDuplicates(
-        ["incident_id"])
-    return ws.incidents("parsed").select(
-        "incident_id", "category", "category_flag", "severity", "severity_flag").join(
-        raw, "incident_id")
+    """Every incident's description with its standard category and severity, in one pass."""
+    raw = ws.raw("raw_incidents").select("incident_id", "category", "severity", "description")
+    return cleaning.standardize_severity(cleaning.standardize_category(raw)).dropDuplicates(["incident_id"])
 
 
 def category_classifier(spark, root):

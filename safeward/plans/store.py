@@ -94,7 +94,7 @@ def rebuild_clean_tables(spark: SparkSession, src: str, out: str,
                                      patients_v2, raw["locations"])
     tables.write_table(linked, out, "_linked_incidents")
     linked = tables.read_table(spark, out, "_linked_incidents")
-    incidents = duplicates.mark_duplicates(linked).select(*INCIDENT_COLUMNS)
+    incidents = duplicates.mark_duplicates(linked, materialized=True).select(*INCIDENT_COLUMNS)
     tables.write_table(incidents, out, "incidents")
     incidents = tables.read_table(spark, out, "incidents", INCIDENTS)
 

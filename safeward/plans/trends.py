@@ -174,10 +174,8 @@ def warnings_before_severe_incidents(spark: SparkSession, root: str) -> DataFram
 # --- new keyword rules ---------------------------------------------------------------------------
 
 
-def _phrases(text: Column, longest: int = 3) -> Column:
-    """The different runs of one to ``longest`` words in ``text``, lower-cased."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}0-9]+)"), F.lit(1))
-
+def _phrases(words: str, longest: int = 3) -> Column:
+    """The different runs of one to ``longest`` words in the array ``words``."""
     def runs(size: int) -> Column:
         starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))),
                           lambda i: i + size - 1 <= F.size(words))
@@ -194,13 +192,15 @@ def keyword_rules(incidents: DataFrame, least: int = 10, support: float = 0.001,
     them, and one category must hold the share ``confidence``. ``new_incidents`` is the
     number of incidents with the phrase that none of ``known_rules`` reclassifies.
     """
+    # The words are stored, as a text would be split again for each of its phrases.
+    words = F.regexp_extract_all(F.lower("description"), F.lit(r"([\p{L}0-9]+)"), F.lit(1))
     described = tables.stored_rows(
         cleaning.classify_by_keywords(incidents.filter(F.col("description").isNotNull()), rules_=known_rules)
-        .select("incident_id", "category", F.col("category_reclassified").isNull().alias("is_new"), "description")
+        .select("incident_id", "category", F.col("category_reclassified").isNull().alias("is_new"), words.alias("words"))
         .dropDuplicates(["incident_id"]), "keyword-rules")
     needed = max(least, math.ceil(described.filter(F.col("category").isNotNull()).count() * support - 1e-9))
     return (
-        described.select("category", "is_new", F.explode(_phrases(F.col("description"))).alias("phrase"))
+        described.select("category", "is_new", F.explode(_phrases("words")).alias("phrase"))
         .groupBy("phrase", "category").agg(F.count("*").alias("n"), F.count_if("is_new").alias("fresh"))
         .groupBy("phrase").agg(
             F.sum(F.when(F.col("category").isNotNull(), F.col("n"))).alias("incident_count"),
