@@ -190,3 +190,37 @@ def incident_case_files(spark: SparkSession, root: str) -> DataFrame:
         .select("incident_id", "event_ts", "reported_ts", "category", "severity", "description", "mrn",
                 "patient_name", "location_code", "department", F.coalesce("actions", none).alias("actions"))
     )
+
+
+#: Patients that must share a year, department and birth decade before an incident is given away.
+SHARED_BY = 5
+
+
+def anonymous_incident_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Incidents for other hospitals and researchers, in which no patient can be singled out.
+
+    Ids, names, times and free text are left out. An incident of a patient is withheld
+    unless at least ``SHARED_BY`` patients have incidents of the same year, department and
+    birth decade; a missing value counts as a value of its own. Stores
+    ``anonymous_incidents`` in folder ``out``, replacing an earlier version, or in a new
+    folder beside the session's checkpoints.
+    """
+    ws = Workspace(spark, root)
+    born = F.year(parsing.birth_date(F.col("dob")))
+    patients = _register(ws).select("patient_id", (born - born % 10).alias("birth_decade"))
+    facts = ws.linked.select("incident_id", F.year("event_ts").alias("event_year"), "patient_id", "location_id",
+                             "staff_id", "category", "severity")
+    facts = spread_join(facts, patients, "patient_id")
+    facts = spread_join(facts, ws.locations().select("location_id", "location_type"), "location_id")
+    facts = tables.stored_rows(
+        spread_join(facts, ws.staff().select("staff_id", "department"), "staff_id"), "anonymous-extract")
+
+    known = ["event_year", "department", "birth_decade"]
+    shared = (facts.filter(F.col("patient_id").isNotNull()).select(*known, "patient_id").distinct()
+              .groupBy(*known).agg(F.count("*").alias("patients")).filter(F.col("patients") >= SHARED_BY))
+    same = [facts[c].eqNullSafe(shared[c]) for c in known]
+    open_facts = facts.filter(F.col("patient_id").isNotNull()).join(shared, same, "left_semi").unionByName(
+        facts.filter(F.col("patient_id").isNull()))
+    folder = out or tables.scratch_root(spark, "anonymous-extract")
+    tables.write_table(open_facts.select(*known, "location_type", "category", "severity"), folder, "anonymous_incidents")
+    return tables.read_table(spark, folder, "anonymous_incidents")

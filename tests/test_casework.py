@@ -89,11 +89,23 @@ def test_case_files_hold_every_action_that_is_no_orphan(spark, odd):
                             jobs.flag_orphan_actions(spark, odd).filter("not orphan_flag").count())
 
 
+def test_extract_withholds_patients_who_stand_out(spark, folder):
+    """Five patients of one decade may be shared, the sixth was born in another one."""
+    root = folder(
+        persons=[{"person_id": p, "dob": f"{1980 + p}-01-01"} for p in range(1, 6)] + [{"person_id": 6, "dob": "01.01.1975"}],
+        patients=[{"patient_id": p, "person_id": p} for p in range(1, 7)],
+        raw_incidents=[{"incident_id": i, "patient_id": p, "event_ts": "2024-05-01 10:00", "severity": "LOW"}
+                       for i, p in enumerate((1, 1, 2, 3, 4, 5, 6, None), 1)])
+    for _ in range(2):  # a second run replaces the first
+        got = [tuple(r) for r in casework.anonymous_incident_extract(spark, root, f"{root}/out").collect()]
+    assert sorted(got, key=repr) == [(2024, None, 1980, None, None, "low")] * 6 + [(2024, None, None, None, None, "low")]
+
+
 def test_all_jobs_accept_empty_tables(spark, folder):
     root = folder()
     for job in (casework.link_staff_by_badge, casework.standardized_event_log, casework.uninterpreted_values,
                 casework.master_patient_index, casework.merge_duplicate_incidents,
-                casework.incident_case_files):
+                casework.incident_case_files, casework.anonymous_incident_extract):
         assert job(spark, root).count() == 0
 
 
