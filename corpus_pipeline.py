@@ -2,6 +2,9 @@
 
 Each stage takes all documents that the one before kept. Its result is written as
 Parquet and read again, so a stage can be repeated by itself.
+
+Any column may be NULL, and a table may be empty. Further columns are dropped, whatever
+their names. Texts are read whole.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document used twice comes twice."""
+    docs = docs.select(*COLUMNS)
     taken, _ = source_mix.mix(docs, F.array("source"), word_count(F.col("text")), queries.mix_weights)
     uses = stored_rows(taken.filter("uses > 0").select(
         F.col("doc_id").alias("key"), "text_hash", F.get("sources", F.lit(0)).alias("name"), "uses")
