@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import audits, cleaning, duplicates, lifecycle, linking
 from ..sources import tables
 from ..sources.schemas import RAW_TABLES
-from . import pipeline, reports, scorecards
+from . import reports, scorecards
 from .workspace import Workspace
 
 
