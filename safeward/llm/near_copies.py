@@ -3,8 +3,9 @@
 A fingerprint is 64 bits long; two documents are linked when theirs differ in at
 most ``max_bits`` places, and linked documents form groups.
 
-Search. The fingerprint is cut into ``max_bits`` blocks, so two linked
-fingerprints differ by at most one bit in some block. Within a block, a
+Search. The fingerprint is cut into just enough blocks that two linked
+fingerprints differ by at most one bit in some block: three for four bits. The
+wider the blocks, the fewer strangers come within reach as the corpus grows. Within a block, a
 vantage-point tree divides the fingerprints by their Hamming distance to chosen
 vantage points. By the triangle inequality a fingerprint only has to visit the
 side of a split that holds something within reach, which is both sides when it
@@ -12,7 +13,8 @@ lies at the boundary. The top of the tree deals fingerprints to shards, each
 fingerprint to one home and to the shards it visits; inside a shard the tree
 goes on until a few dozen are left, which are compared on all 64 bits. The search
 is exact: the sample that the top tree is fitted on only decides how even the
-shards are.
+shards are. Where the tree cannot divide a crowd, because all of it has one block
+value, the crowd is cut into parts and every two parts meet in a shard of their own.
 
 Copies share one fingerprint and enter the search once. A shard returns a
 spanning forest of the links it finds, not all pairs.
@@ -20,6 +22,7 @@ spanning forest of the links it finds, not all pairs.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -74,9 +77,8 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 4, text: str = "text"
         "fingerprint": [simhash(t, shingle_words) for t in batch["_bytes"]]})
 
 
-def _block(fingerprints: np.ndarray, number: int, width: int) -> np.ndarray:
-    return (fingerprints.view(np.uint64) >> np.uint64(number * width)) & np.uint64(
-        (1 << width) - 1)
+def _block(fingerprints: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (fingerprints.view(np.uint64) >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
 
 
 def _split(values: np.ndarray) -> tuple[int, int] | None:
@@ -98,17 +100,18 @@ def _split(values: np.ndarray) -> tuple[int, int] | None:
 
 
 def _grow(values: np.ndarray, depth: int, leaves: list) -> tuple | int:
-    """A tree of ``(vantage, radius, inside, outside)``; its leaves are shard numbers."""
+    """A tree of ``(vantage, radius, inside, outside)``; its leaves are places in ``leaves``,
+    which lists how many of ``values`` each one holds."""
     split = _split(values) if depth and len(values) > 1 else None
     if split is None:
-        leaves.append(len(leaves))
-        return leaves[-1]
+        leaves.append(len(values))
+        return len(leaves) - 1
     near = np.bitwise_count(values ^ np.uint64(split[0])) <= split[1]
     return (*split, _grow(values[near], depth - 1, leaves), _grow(values[~near], depth - 1, leaves))
 
 
 def _visits(tree, values: np.ndarray, rows: np.ndarray, home: np.ndarray, reach: int, out: list):
-    """Append ``(shard, rows, whether at home)`` for every shard that holds something in reach."""
+    """Append ``(leaf, rows, whether at home)`` for every leaf that holds something in reach."""
     if not len(rows):
         return
     if isinstance(tree, int):
@@ -181,33 +184,43 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     returned connect exactly the groups that all such pairs would connect.
     """
     spark = distinct.sparkSession
-    blocks = max(1, min(max_bits, 8))
-    while 64 % blocks:
-        blocks -= 1
-    width, reach = 64 // blocks, max_bits // blocks
-    depth = max(0, math.ceil(math.log2(max(1, distinct.count()) / SHARD_ROWS)))
+    count = min(8, max_bits // 2 + 1)
+    blocks = [(64 * n // count, 64 * (n + 1) // count) for n in range(count)]
+    reach, total = max_bits // count, max(1, distinct.count())
+    depth = max(0, math.ceil(math.log2(total / SHARD_ROWS)))
     sample = np.array([r[0] for r in distinct.orderBy(F.xxhash64("fingerprint"))
                        .limit(TREE_SAMPLE).collect()], np.int64)
-    trees = [_grow(_block(sample, n, width), depth, []) for n in range(blocks)]
+    trees = []
+    for block in blocks:
+        held: list[int] = []
+        tree = _grow(_block(sample, *block), depth, held)
+        parts = [max(1, math.ceil(n * total / max(1, len(sample)) / (4 * SHARD_ROWS))) for n in held]
+        trees.append((tree, parts, [0, *itertools.accumulate(p * p for p in parts)]))
 
     def deal(batches):
         for batch in batches:
             full = batch.column(0).to_numpy()
-            for number, tree in enumerate(trees):
+            mixed = (full.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+            for number, (tree, parts, first) in enumerate(trees):
                 found: list = []
-                _visits(tree, _block(full, number, width), np.arange(len(full)),
+                _visits(tree, _block(full, *blocks[number]), np.arange(len(full)),
                         np.ones(len(full), bool), reach, found)
-                for shard, rows, home in found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), number * 2 ** 20 + shard, np.int32)),
-                         pa.array(full[rows]), pa.array(home)],
-                        names=["shard", "fingerprint", "home"])
+                for leaf, rows, home in found:
+                    part = mixed[rows] % np.uint64(parts[leaf])
+                    for shard, (own, other) in enumerate(itertools.product(range(parts[leaf]), repeat=2),
+                                                         number * 2 ** 40 + first[leaf]):
+                        homes, visits = home & (part == own), part == other
+                        sent = homes | visits
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(sent.sum(), shard, np.int64)), pa.array(full[rows[sent]]),
+                             pa.array(homes[sent]), pa.array(visits[sent])],
+                            names=["shard", "fingerprint", "home", "visits"])
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         full = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)
         forest = _Forest(len(full))
-        _search(full, _block(full, int(shard["shard"].iloc[0]) >> 20, width),
-                np.flatnonzero(shard["home"].to_numpy()), np.arange(len(full)),
+        _search(full, _block(full, *blocks[int(shard["shard"].iloc[0]) >> 40]),
+                np.flatnonzero(shard["home"].to_numpy()), np.flatnonzero(shard["visits"].to_numpy()),
                 reach, max_bits, forest)
         label = forest.settle()
         own = np.flatnonzero(label != np.arange(len(full)))
@@ -215,7 +228,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
 
     return (
         distinct.select("fingerprint")
-        .mapInArrow(deal, "shard int, fingerprint long, home boolean")
+        .mapInArrow(deal, "shard long, fingerprint long, home boolean, visits boolean")
         .groupBy("shard").applyInPandas(search, "src long, dst long")
     )
 
@@ -226,8 +239,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
     Returns one row per row of ``docs`` with ``key``, ``text_hash``,
     ``fingerprint`` (64-bit number), ``group`` (the smallest fingerprint of the
-    group) and ``component_id``, the smallest key of the group. Texts without words (NULL, empty, blank) have fingerprint zero and are
-    linked like any other. A NULL key is never a group's smallest key unless the
+    group) and ``component_id``, the smallest key of the group. Texts are read whole,
+    however long. Those without words (NULL, empty, blank) have fingerprint zero and are
+    linked like any other. No rows give no rows. A NULL key is never a group's smallest key unless the
     group has no other. Repeated rows are returned as often as they come; other
     columns of ``docs`` are ignored, whatever their names.
     """

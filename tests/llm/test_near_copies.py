@@ -34,6 +34,8 @@ def test_search_finds_every_link(spark, monkeypatch):
     for centre in centres:
         for _ in range(30):
             prints.add(centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 7))))
+    for _ in range(1500):  # a crowd that agrees in a whole block
+        prints.add(rng.getrandbits(40) << 24 | 0xABCDEF)
     values = np.array(sorted(prints), np.uint64)
     label = np.arange(len(values))
     a, b = np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 4)
