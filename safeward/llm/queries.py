@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import scratch_root, table_path
+from ..sources.tables import scratch_root, stored_rows, table_path
 from . import (near_copies, neighbours, packing, phrases, quality_model, quality_votes, repeated_passages,
                source_mix, token_counts, toxic_terms, url_rules)
 from .words import word_count
@@ -110,7 +110,7 @@ def token_totals(spark: SparkSession, root: str, tokenizers: str | None = None)
     docs = _read(spark, root, "documents").select(
         "source", "lang", "text", F.char_length("text").alias("characters"))
     rollup = scratch_root(spark, "token-totals")
-    changes = token_counts.signed(token_counts.with_tokens(docs, ranks))
+    changes = stored_rows(token_counts.signed(token_counts.with_tokens(docs, ranks)), "token-changes")
     for _ in range(2):
         token_counts.commit_batch(changes, rollup, "first")
     return token_counts.totals(spark, rollup)

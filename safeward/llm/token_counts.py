@@ -3,7 +3,8 @@
 Documents are tokenised when they come, go or change, never all again. Each batch of
 changes is added up to signed sums and committed under its own id; the totals are the
 sums over all committed batches. Committing a batch again replaces its sums by the
-same ones, so a job that was stopped can simply be repeated.
+same ones, in one step, so a job that was stopped can simply be repeated and readers
+see each batch either whole or not at all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import current_version, subfolders, write_table
 from .words import with_columns
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -82,14 +84,16 @@ def commit_batch(changes: DataFrame, rollup: str, batch: str) -> None:
 
     Committing the same batch again replaces what it had committed.
     """
-    (changes.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS)).coalesce(1)
-     .write.mode("overwrite").parquet(f"{rollup.rstrip('/')}/batch={batch}"))
+    write_table(changes.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS)), rollup, f"batch={batch}")
 
 
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
     """Current totals by source, language and tokenizer; groups that are empty again are left out."""
+    batches = [current_version(spark, rollup, f"batch={b}") for b in subfolders(spark, rollup, "batch")]
+    committed = [b for b in batches if b]
+    sums = spark.read.schema(_SCHEMA).parquet(*committed) if committed else spark.createDataFrame([], _SCHEMA)
     return (
-        spark.read.schema(_SCHEMA).parquet(rollup).groupBy(*GROUP)
+        sums.groupBy(*GROUP)
         .agg(*(F.sum(c).alias(c) for c in SUMS))
         .filter(F.greatest(*(F.abs(c) for c in SUMS)) > 0)
     )
