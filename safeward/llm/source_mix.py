@@ -12,7 +12,7 @@ Only the patterns reach the driver: one number for each set of sources that occu
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,13 @@ def route(patterns: dict[tuple, int], wanted: dict, uses: int = 2) -> dict[tuple
     ``patterns`` maps a set of sources to its words and ``wanted`` a source to its
     quota. Use number ``u`` of a text costs ``u - 1`` a word. Paths of least cost are
     filled one after another, which for costs that only rise gives the least total.
+    A source that shares no text with another has one path only, so it is settled at once.
     """
+    member = Counter(s for p in patterns for s in p)
+    settled = {p: {p[0]: min(uses * size, int(round(wanted[p[0]])))}
+               for p, size in patterns.items() if len(p) == 1 and member[p[0]] == 1}
+    patterns = {p: size for p, size in patterns.items() if p not in settled}
+    wanted = {s: quota for s, quota in wanted.items() if (s,) not in settled}
     start, end = ("start",), ("end",)
     room: dict = {start: {}, end: {}}
     cost: dict = {}
@@ -84,7 +90,7 @@ def route(patterns: dict[tuple, int], wanted: dict, uses: int = 2) -> dict[tuple
         for a, b in path:
             room[a][b] -= most
             room[b][a] += most
-    return {p: {s: room["source", s]["pattern", p] for s in p} for p in patterns}
+    return settled | {p: {s: room["source", s]["pattern", p] for s in p} for p in patterns}
 
 
 def mix(docs: DataFrame, sources: Column, size: Column, weights, share: float = 1.5,
@@ -97,7 +103,9 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights, share: float =
     times all sizes, and no document is used more than ``uses`` times. The quotas
     come back as ``{name: (size, quota)}``. Whole documents are taken, so a source
     misses its quota by less than one document for each pattern it draws on. Empty
-    documents count as used once if their pattern is used at all. Reruns agree.
+    documents count as used once if their pattern is used at all. Reruns agree. The
+    text is column ``text``; other columns are ignored, whatever their names. No rows
+    give no rows and no quotas.
     """
     rows = stored_rows(
         docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"),
@@ -108,7 +116,10 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights, share: float =
     patterns = {tuple(r.sources): r.words for r in
                 sums.groupBy("sources").agg(F.sum("words").alias("words")).collect()}
     names = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
-    sizes = {s: sum(n for p, n in patterns.items() if s in p) for s in names}
+    sizes = dict.fromkeys(names, 0)
+    for pattern, words in patterns.items():
+        for name in pattern:
+            sizes[name] += words
     wanted = quotas(sizes, weights(names), share * sum(patterns.values()), uses)
     flow = route(patterns, wanted, uses)
 
@@ -119,7 +130,7 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights, share: float =
     slices = stored_rows(
         sums.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
         .withColumn("all", F.sum("words").over(Window.partitionBy("sources")))
-        .join(F.broadcast(taken), "sources").drop("words"), "source-mix")
+        .join(taken, "sources").drop("words"), "source-mix")
     # Every document is used `whole` times, and those up to the rest once more.
     within = (Window.partitionBy("sources", "slice").orderBy("draw", "key", "text_hash")
               .rowsBetween(Window.unboundedPreceding, 0))
