@@ -18,6 +18,7 @@ at most a few sequences half empty among thousands.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,22 @@ from ..sources.tables import stored_rows
 
 #: Pieces that one shard packs, about.
 SHARD_ROWS = 16_384
-#: Bits of each bitmap. Two tags on one bit only count as a conflict too many.
-BITS = 1_024
+
+
+def bits(tags: np.ndarray) -> np.ndarray:
+    """A bit for each tag that occurs more than once, the most frequent first; -1 for the others."""
+    values, place, counts = np.unique(tags, return_inverse=True, return_counts=True)
+    bit = np.empty(len(values), np.int64)
+    bit[np.lexsort((values, -counts))] = np.arange(len(values))
+    bit[counts == 1] = -1
+    return bit[place]
 
 
 def pack(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
     """The sequence number of each ``(size, cluster bit, source bit)``, in order.
 
-    Sizes are 0 to ``capacity``; feed the largest first for the best result.
+    Sizes are 0 to ``capacity``; feed the largest first for the best result. A bit of
+    -1 conflicts with nothing.
     """
     rooms: list[list[int]] = [[] for _ in range(capacity + 1)]
     used = 0  # bit r is set if some sequence has room r left
@@ -41,14 +50,15 @@ def pack(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
     sources: list[int] = []
     placed, last, start = [], None, 0
     for piece in pieces:
-        size, cluster, source = piece
-        # The next copy of a piece conflicts with all that its predecessor passed over.
-        room = start if piece == last else size
+        size = piece[0]
+        cluster, source = (1 << bit if bit >= 0 else 0 for bit in piece[1:])
+        # The next copy of a piece conflicts with its predecessor and all that this passed over.
+        room = start if piece == last and (cluster or source) else size
         chosen = None
         while chosen is None and used >> room:
             room += ((used >> room) & -(used >> room)).bit_length() - 1
             for at, number in enumerate(rooms[room]):
-                if not (clusters[number] >> cluster & 1 or sources[number] >> source & 1):
+                if not (clusters[number] & cluster or sources[number] & source):
                     chosen = rooms[room].pop(at)
                     break
             else:
@@ -60,8 +70,8 @@ def pack(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
             sources.append(0)
         elif not rooms[room]:
             used &= ~(1 << room)
-        clusters[chosen] |= 1 << cluster
-        sources[chosen] |= 1 << source
+        clusters[chosen] |= cluster
+        sources[chosen] |= source
         rooms[room - size].append(chosen)
         used |= 1 << (room - size)
         placed.append(chosen)
@@ -78,7 +88,8 @@ def pack_documents(docs: DataFrame, size: Column, capacity: int = 2_048, cluster
     by default, texts that agree up to letter case and blanks are duplicates. Documents
     without words get one row with NULL ``sequence`` and ``offset``. Repeated rows
     are packed as often as they come, in different sequences. A NULL source is a
-    source of its own.
+    source of its own. Other columns are ignored, whatever their names; no rows give
+    no rows.
     """
     if cluster is None:
         cluster = F.xxhash64(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " "))
@@ -97,12 +108,12 @@ def pack_documents(docs: DataFrame, size: Column, capacity: int = 2_048, cluster
         .withColumn("words", F.least(F.lit(capacity), F.col("size") - F.col("start")).cast("int"))
         .join(places.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
         .select(F.pmod(dealt, F.lit(shards)).alias("shard"), "key", "text_hash", "start", "words",
-                F.pmod(F.xxhash64("cluster"), F.lit(BITS)).cast("int").alias("cluster"),
-                F.pmod(F.xxhash64("source", F.pmod(F.shiftright(dealt, 20), "places")),
-                       F.lit(BITS)).cast("int").alias("place"))
+                F.xxhash64("cluster").alias("cluster"),
+                F.xxhash64("source", F.pmod(F.shiftright(dealt, 20), "places")).alias("place"))
     )
 
     def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.assign(cluster=bits(shard["cluster"].to_numpy()), place=bits(shard["place"].to_numpy()))
         shard = shard.sort_values(["words", "cluster", "place", "key", "text_hash", "start"],
                                   ascending=[False] + [True] * 5, ignore_index=True)
         number = pack(list(zip(shard["words"], shard["cluster"], shard["place"], strict=True)), capacity)

@@ -19,6 +19,9 @@ def test_quotas_and_flow():
     flow = source_mix.route({("a",): 50, ("a", "b"): 50}, {"a": 80, "b": 50})
     assert flow["a", "b"]["b"] == 50
     assert flow["a",]["a"] + flow["a", "b"]["a"] == 80
+    # Sources that share nothing do not depend on each other, however many there are.
+    alone = source_mix.route({(i,): 10 for i in range(10_000)}, {i: i % 30 for i in range(10_000)})
+    assert all(alone[i,] == {i: min(20, i % 30)} for i in range(10_000))
 
 
 def test_mix_meets_its_quotas(spark):
@@ -40,6 +43,8 @@ def test_mix_meets_its_quotas(spark):
 
 def test_pack_takes_the_tightest_room():
     assert packing.pack([(7, 1, 1), (6, 2, 2), (3, 3, 3), (3, 1, 4), (1, 4, 5)], 10) == [0, 1, 0, 1, 1]
+    assert packing.pack([(3, -1, -1)] * 4, 10) == [0, 0, 0, 1]  # no tags, no conflicts
+    assert packing.bits(np.array([5, 9, 9, 7, 5, 9])).tolist() == [1, 0, 0, -1, 1, 0]
 
 
 def test_packing(spark):
