@@ -6,7 +6,10 @@ classifier learns which parts hold the neighbours of a vector. It files every ro
 under its likeliest part and sends a query to its most probable parts, where exact
 inner products in double precision rank the candidates.
 
-A part that holds more rows than one task should read is searched in blocks.
+A part that has grown large is divided once more in the same way, by a classifier of
+its own that is learned on the executors, so the rows that a query is compared with
+grow far slower than the table. Where vectors have no structure that allows it, the
+part stays whole. What still holds more rows than one task should read is searched in blocks.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from ..sources.tables import stored_rows
 
 #: Different vectors that the parts are learned on, at most.
 SAMPLE = 8_000
+#: Rows above which a part is divided, rows of its divisions, about, and divisions at most.
+DIVIDE, DIVISION, DIVISIONS = 2_048, 512, 128
 #: Candidates and queries that are compared in one task, about.
 CANDIDATES, QUERIES = 16_384, 8_192
 
@@ -75,11 +80,13 @@ def balanced_parts(graph: np.ndarray, vectors: np.ndarray, parts: int, rounds: i
     return label
 
 
-def learn_router(vectors: np.ndarray, parts: int, recall: float, k: int = 20) -> tuple[np.ndarray, int]:
+def learn_router(vectors: np.ndarray, parts: int, recall: float, k: int = 20,
+                 least: int = 0) -> tuple[np.ndarray, int]:
     """Weights of a classifier for a vector's parts, and how many parts a query should visit.
 
     An eighth of the vectors is held out. They show how many parts hold the share
-    ``recall`` of a vector's neighbours.
+    ``recall`` of a vector's neighbours. Parts that would get fewer than ``least`` of the
+    vectors are left to the others.
     """
     parts = max(1, min(parts, len(vectors) // 64))
     if parts == 1:
@@ -87,6 +94,8 @@ def learn_router(vectors: np.ndarray, parts: int, recall: float, k: int = 20) ->
     held_out = np.arange(len(vectors)) % 8 == 0
     weights = _train(vectors[~held_out], parts, k)
     odds = np.hstack((vectors, np.ones((len(vectors), 1)))) @ weights
+    filled = np.bincount(odds.argmax(axis=1), minlength=odds.shape[1]) >= least
+    weights, odds = weights[:, filled], odds[:, filled]
     place = np.argsort(np.argsort(-odds[held_out], axis=1), axis=1)
     near = odds.argmax(axis=1)[_nearest(vectors, k)[held_out]]
     visits = np.sort(place[np.arange(len(place))[:, None], near].ravel())
@@ -118,6 +127,29 @@ def _softmax(odds: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _divided(filed: DataFrame, held: dict[int, int], size: int, recall: float) -> dict[int, tuple]:
+    """Classifier and number of visits for each part that is large and worth dividing.
+
+    Each is learned in a task of its own, on at most about ``SAMPLE`` different vectors of the part.
+    """
+    large = {part: rows for part, rows in held.items() if rows > DIVIDE}
+    if not large:
+        return {}
+    part, draw = F.col("order")[0], F.pmod(F.xxhash64("vector", F.lit(1)), F.lit(1 << 30))
+    share = F.create_map(*(F.lit(x) for p, n in large.items() for x in (p, int(min(1, SAMPLE / n) * (1 << 30)))))
+    sample = filed.select(part.alias("part"), "vector").filter(draw < share[part]).distinct()
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        number = int(rows["part"].iloc[0])
+        vectors = _matrix(rows["vector"].sort_values(key=lambda c: c.map(tuple)), size)
+        weights, visits = learn_router(vectors, min(DIVISIONS, large[number] // DIVISION), recall, least=16)
+        return pd.DataFrame({"part": [number], "weights": [weights.ravel()], "visits": [visits]})
+
+    found = sample.groupBy("part").applyInPandas(learn, "part int, weights array<double>, visits int").collect()
+    routers = {r.part: (np.array(r.weights).reshape(size + 1, -1), r.visits) for r in found}
+    return {p: (w, n) for p, (w, n) in routers.items() if n <= 0.7 * w.shape[1]}
+
+
 def _matrix(column, size: int) -> np.ndarray:
     found = np.zeros((len(column), size))
     for row, vector in zip(found, column, strict=True):
@@ -151,7 +183,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, parts: int = 3
     is empty, zero or holds a NULL or non-finite component, take no part; a shorter
     vector counts as filled up with zeros. A query is sent to as
     many of its likeliest parts as the sample needs to find the share ``recall`` of all
-    neighbours, and to more where those hold fewer than ``k`` candidates.
+    neighbours, and to more where those hold fewer than ``k`` candidates. Other columns are
+    ignored, whatever their names; no rows give no rows.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = stored_rows(
@@ -177,38 +210,75 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, parts: int = 3
 
     filed = stored_rows(rows.mapInArrow(
         file, "id long, vector array<double>, asks boolean, order array<int>"), "neighbours")
-    held = {r.part: (r.rows, r.queries) for r in filed.groupBy(F.col("order")[0].alias("part")).agg(
-        F.count("*").alias("rows"), F.count_if("asks").alias("queries")).collect()}
-    counts = F.array(*[F.lit(held.get(p, (0, 0))[0]) for p in range(weights.shape[1])])
+    held = {r.part: r["count"] for r in filed.groupBy(F.col("order")[0].alias("part")).count().collect()}
+    counts = F.array(*[F.lit(held.get(p, 0)) for p in range(weights.shape[1])])
     # Parts in order of probability, until there are enough of them and enough rows in them.
     reached = F.transform("order", lambda _, i: F.aggregate(
         F.slice("order", F.lit(1), i), F.lit(0), lambda n, p: n + F.get(counts, p).cast("int")))
     probed = F.filter("order", lambda _, i: (i < probes) | (F.get(F.col("reached"), i) <= k))
-    asked = sum(q for _, q in held.values())
-    blocks = F.array(*[F.lit(1 + held.get(p, (0, 0))[0] // CANDIDATES) for p in range(weights.shape[1])])
-    shares = 1 + asked // QUERIES
+    # The parts' own classifiers find fewer neighbours again, so they aim higher.
+    divided = filed.sparkSession.sparkContext.broadcast(_divided(filed, held, size, (1 + recall) / 2))
+
+    def divide(batches):
+        for batch in batches:
+            given = _matrix(batch.column("vector").to_pylist(), size)
+            given = np.hstack((given, np.ones((len(given), 1))))
+            home = batch.column("home").to_numpy()
+            probes = batch.column("probed")
+            asking = np.repeat(np.arange(len(given)), probes.value_lengths().to_numpy())
+            asked = probes.flatten().to_numpy()
+            cell, rows, cells = home * DIVISIONS, [], []
+            for part in np.union1d(home, asked):
+                own, others = np.flatnonzero(home == part), asking[asked == part]
+                router, visits = divided.value.get(int(part), (np.zeros((size + 1, 1)), 1))
+                cell[own] += (given[own] @ router).argmax(axis=1)
+                likely = np.argsort(-(given[others] @ router), axis=1, kind="stable")[:, :visits]
+                rows.append(np.repeat(others, likely.shape[1]))
+                cells.append(part * DIVISIONS + likely.ravel())
+            rows, cells = (np.concatenate(x) if x else np.zeros(0, int) for x in (rows, cells))
+            ends = np.searchsorted(np.sort(rows), np.arange(len(given) + 1))
+            cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                             pa.array(cells[np.argsort(rows, kind="stable")], pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("vector"), pa.array(cell, pa.int32()), cells],
+                names=["id", "vector", "cell", "cells"])
+
+    placed = stored_rows(
+        filed.withColumn("reached", reached).select(
+            "id", "vector", F.col("order")[0].alias("home"),
+            F.when(F.col("asks"), probed).otherwise(F.array().cast("array<int>")).alias("probed"))
+        .mapInArrow(divide, "id long, vector array<double>, cell int, cells array<int>"), "neighbours")
+    # One row for each cell, of which there are at most DIVISIONS times the parts.
+    cells = F.broadcast(
+        placed.groupBy("cell").agg(F.count("*").alias("rows")).join(
+            placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("queries")), "cell")
+        .select("cell", (1 + F.floor(F.col("rows") / CANDIDATES)).cast("int").alias("blocks"),
+                (1 + F.floor(F.col("queries") / QUERIES)).cast("int").alias("shares")))
+
+    def dealt(key: str, into: str):
+        return F.pmod(F.xxhash64(key), F.col(into)).cast("int")
 
-    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 30)).cast("int")
     candidates = (
-        filed.withColumn("part", F.col("order")[0])
-        .withColumn("block", spread % F.get(blocks, F.col("part")))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-        .select("part", "block", "share", "id", "vector"))
+        placed.select("id", "vector", "cell").join(cells, "cell")
+        .withColumn("block", dealt("id", "blocks"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .select("cell", "block", "share", "id", "vector"))
     queries = (
-        filed.filter("asks").withColumn("reached", reached).withColumn("part", F.explode(probed))
-        .withColumn("share", spread % shares)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("part")) - 1)))
-        .select("part", "block", "share", "id", "vector"))
+        placed.select(F.col("id").alias("query_id"), F.col("vector").alias("asked"), F.explode("cells").alias("cell"))
+        .join(cells, "cell")
+        .withColumn("share", dealt("query_id", "shares"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cell", "block", "share", "query_id", "asked"))
 
     def compare(asking: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
-        query_ids, ids = asking["id"].to_numpy(), among["id"].to_numpy()
+        query_ids, ids = asking["query_id"].to_numpy(), among["id"].to_numpy()
         found = [(query_ids[q], ids[r], s) for q, r, s in _best(
-            _matrix(asking["vector"], size), query_ids, _matrix(among["vector"], size), ids, k)
+            _matrix(asking["asked"], size), query_ids, _matrix(among["vector"], size), ids, k)
         ] if len(asking) and len(among) else []
         return pd.DataFrame({n: np.concatenate([f[i] for f in found]) if found else []
                              for i, n in enumerate(("query_id", "vec_id", "score"))})
 
-    on = ["part", "block", "share"]
+    on = ["cell", "block", "share"]
     found = queries.groupBy(*on).cogroup(candidates.groupBy(*on)).applyInPandas(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

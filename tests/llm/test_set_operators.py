@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,32 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_large_parts_are_divided(spark, monkeypatch):
+    """More rows in the same clusters: each query finds as much and is compared with a smaller share."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(400, 16))
+    compared, best = spark.sparkContext.accumulator(0), neighbours._best
+
+    def counted(queries, query_ids, rows, ids, k):
+        compared.add(len(queries) * len(rows))
+        return best(queries, query_ids, rows, ids, k)
+
+    monkeypatch.setattr(neighbours, "_best", counted)
+    shares = []
+    for size in (4_000, 40_000):
+        vectors = centres[rng.integers(0, 400, size)] + 0.3 * rng.normal(size=(size, 16))
+        frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(size), "embedding": vectors.tolist()}))
+        before = compared.value
+        got = neighbours.nearest_neighbours(frame, F.col("vec_id") % 50 == 0, parts=8).toPandas()
+        near = vectors[::50] @ vectors.T
+        near[np.arange(size // 50), np.arange(0, size, 50)] = -np.inf
+        least = np.sort(near, axis=1)[:, -20] - 1e-9
+        assert len(got) == size // 50 * 20
+        assert (got["score"] >= least[got["query_id"] // 50]).mean() >= 0.9
+        shares.append((compared.value - before) / size / (size // 50))
+    assert shares[1] < 0.7 * shares[0], shares
+
+
 def test_copies_do_not_lower_the_recall_of_other_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SAMPLE", 2000)
     vectors = np.random.default_rng(5).normal(size=(4000, 16))
