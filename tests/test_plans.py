@@ -33,6 +33,15 @@ def test_duplicate_search_windows_are_bounded_by_id_bucket(spark, small):
     assert over_rows and all("_bucket" in w for w in over_rows)
 
 
+def test_duplicate_search_copies_only_incidents_of_very_busy_patients(spark, small):
+    """Other incidents are shuffled once, as one row each, whatever they may have in common."""
+    plan = _plan(duplicates.best_partners(Workspace(spark, small).linked)).splitlines()
+    copied = [i for i, line in enumerate(plan) if "Generate explode" in line]
+    assert copied
+    for i in copied:
+        assert "_large" in next(line for line in plan[i + 1:] if "Filter" in line or "Scan" in line)
+
+
 def test_reports_pre_aggregate_before_staff_join(spark, small):
     lines = _plan(jobs.severity_by_department(spark, small)).splitlines()
     first_join = next(i for i, line in enumerate(lines) if "Join" in line)
