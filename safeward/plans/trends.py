@@ -163,12 +163,18 @@ def warnings_before_severe_incidents(spark: SparkSession, root: str) -> DataFram
     placed = incidents.select(
         "incident_id", "location_id", "category", severe.alias("severe"), at.alias("at"),
         F.explode(F.when(severe, F.array(stretch)).otherwise(F.array(stretch, stretch + 1))).alias("stretch"))
-    before = Window.partitionBy("location_id", "category", "stretch").orderBy("at").rangeBetween(-reach, -1)
+    # Both counts run on from the start of the stretch, so every row is added to each only once.
+    in_time = Window.partitionBy("location_id", "category", "stretch").orderBy("at")
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    too_early = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
     mild = ~F.col("severe")
+    last = F.max(F.when(mild, F.struct("at", "incident_id"))).over(earlier)
     return placed.select(
-        "incident_id", "severe", F.count_if(mild).over(before).alias("warnings"),
-        F.max(F.when(mild, F.struct("at", "incident_id"))).over(before)["incident_id"].alias("last_warning_id"),
-    ).filter("severe").drop("severe")
+        "incident_id", "severe", "at",
+        (F.count_if(mild).over(earlier) - F.count_if(mild).over(too_early)).alias("warnings"), last.alias("last"),
+    ).filter("severe").select(
+        "incident_id", "warnings",
+        F.when(F.col("last.at") >= F.col("at") - reach, F.col("last.incident_id")).alias("last_warning_id"))
 
 
 # --- new keyword rules ---------------------------------------------------------------------------

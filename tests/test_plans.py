@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from safeward.operators import duplicates
-from safeward.plans import jobs
+from safeward.plans import jobs, trends
 from safeward.plans.workspace import Workspace
 
 
@@ -42,6 +42,12 @@ def test_duplicate_search_copies_only_incidents_of_very_busy_patients(spark, sma
         assert "_large" in next(line for line in plan[i + 1:] if "Filter" in line or "Scan" in line)
 
 
+def test_warnings_are_counted_without_going_over_a_stretch_for_each_incident(spark, small):
+    """A frame that moves at both ends is summed anew for every row."""
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", _plan(trends.warnings_before_severe_incidents(spark, small)))
+    assert frames and all(start.startswith("unboundedpreceding") for start in frames)
+
+
 def test_reports_pre_aggregate_before_staff_join(spark, small):
     lines = _plan(jobs.severity_by_department(spark, small)).splitlines()
     first_join = next(i for i, line in enumerate(lines) if "Join" in line)
