@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ..functions import rules
 from ..functions.exprs import exact_percentile
-from ..operators import duplicates, lifecycle
+from ..operators import duplicates, lifecycle, linking
 from ..operators.joins import spread_join
 from ..plans import pipeline
 from ..session import STATE_STORE
@@ -296,6 +296,8 @@ def read_actions(spark: SparkSession, sink: str) -> DataFrame:
 # --- duplicate marking ------------------------------------------------------------------------
 
 _KEY_COLUMNS = ["incident_id", "patient_id", "location_id", "category", "event_ts"]
+#: Typed keys from which missing patient and location ids are filled.
+_TYPED_KEYS = ["patient_key_raw", "location_raw"]
 
 
 def duplicate_marking(spark: SparkSession, raw_path: str, patients_v2: DataFrame,
@@ -312,12 +314,13 @@ def duplicate_marking(spark: SparkSession, raw_path: str, patients_v2: DataFrame
     """
     rows = pipeline.incident_rows(file_stream(spark, raw_path, RAW_INCIDENTS,
                                               max_files_per_trigger))
-    fresh = rows.dropDuplicates(["incident_id"])
+    fresh = rows.select(*_KEY_COLUMNS, *_TYPED_KEYS).dropDuplicates(["incident_id"])
     root = sink.rstrip("/")
     state = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        linked = pipeline.link_incidents(batch, patients_v2, locations).select(*_KEY_COLUMNS)
+        linked = linking.backfill_location(
+            linking.backfill_patient(batch, patients_v2), locations).select(*_KEY_COLUMNS)
         if "keys" not in state:
             state["keys"] = BatchLog(spark, f"{root}/keys", _fields(linked, _KEY_COLUMNS))
             state["marks"] = BatchLog(spark, f"{root}/marks", StructType.fromDDL(

@@ -101,6 +101,14 @@ def test_duplicate_marking_stream_updates_earlier_marks(spark, small, scratch):
     assert not compare.diff(got.collect(), expected.collect())
 
 
+def test_duplicate_marking_carries_only_what_marks_depend_on(spark, small, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(intake, "_run", lambda stream, *_: seen.extend(stream.columns))
+    ws = Workspace(spark, small)
+    intake.duplicate_marking(spark, f"{small}/raw_incidents.parquet", ws.patients_v2, ws.locations(), scratch, scratch)
+    assert set(seen) == {"incident_id", "patient_id", "patient_key_raw", "location_id", "location_raw", "category", "event_ts"}
+
+
 def test_work_near_given_ids_stays_flat(spark, scratch):
     """However many batches came before, a batch reads only its own range and the batches in it."""
     log = intake.RangeLog(spark, f"{scratch}/log", StructType.fromDDL("id long"), "id", width=10)
