@@ -38,8 +38,8 @@ def test_duplicate_search_copies_only_incidents_of_very_busy_patients(spark, sma
     plan = _plan(duplicates.best_partners(Workspace(spark, small).linked)).splitlines()
     copied = [i for i, line in enumerate(plan) if "Generate explode" in line]
     assert copied
-    for i in copied:
-        assert "_large" in next(line for line in plan[i + 1:] if "Filter" in line or "Scan" in line)
+    for i in copied:  # what is copied was first joined to the list of these patients
+        assert "Inner" in next(line for line in plan[i + 1:] if "Join" in line or "Scan" in line)
 
 
 def test_warnings_are_counted_without_going_over_a_stretch_for_each_incident(spark, small):
