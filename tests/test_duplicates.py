@@ -112,6 +112,16 @@ def test_marks_match_brute_force(spark, seed, bits):
     assert got == brute_marks(rows)
 
 
+@pytest.mark.parametrize("bits", [20, 1])
+def test_search_keys_may_hold_copies(spark, bits):
+    rows = random_incidents(100, 7)
+    df = spark.createDataFrame(rows, _SCHEMA)
+    keys = duplicates.duplicate_keys(df.union(df).union(df))
+    marked = duplicates.mark_duplicates(df, bits, keys=keys).collect()
+    assert len(marked) == len(rows)
+    assert {r.incident_id: r.duplicate_of_incident_id for r in marked} == brute_marks(rows)
+
+
 def test_best_partner_scores(spark):
     rows = random_incidents(80, 11, patients=3)
     df = spark.createDataFrame(rows, _SCHEMA)

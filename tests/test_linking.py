@@ -40,6 +40,17 @@ def test_backfill_patient(spark):
             spark.conf.set(setting, usual)
 
 
+def test_backfill_patient_looks_up_only_rows_that_need_it(spark):
+    pats = _patients(spark, [(73, "0000000073")])
+    inc = spark.createDataFrame([
+        (1, None, "mrn 73"), (2, 5, "73"), (3, None, None), (4, None, "7O"), (5, 6, None), (6, None, "74"),
+    ], "incident_id long, patient_id long, patient_key_raw string")
+    out = linking.backfill_patient(inc, pats, split=True)
+    assert sorted((r.incident_id, r.patient_id) for r in out.collect()) == [
+        (1, 73), (2, 5), (3, None), (4, None), (5, 6), (6, None)]
+    assert "Union" in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_backfill_location(spark):
     locs = spark.createDataFrame(
         [(11, "EM-01"), (10, "EM-01"), (12, "TH-02")],

@@ -54,3 +54,25 @@ def test_reports_pre_aggregate_before_staff_join(spark, small):
     # Children print below their parent: incidents are counted per staff id
     # before they meet the staff table.
     assert any("HashAggregate" in line and "staff_id" in line for line in lines[first_join + 1:])
+
+
+def _below(df, join: str) -> list[str]:
+    """The plan from the first ``join`` down to where copies are removed or rows are read."""
+    lines = _plan(df).splitlines()
+    start = next(i for i, line in enumerate(lines) if join in line)
+    end = next(i for i in range(start, len(lines)) if "Aggregate" in lines[i] or "Scan" in lines[i])
+    return lines[start:end + 1]
+
+
+def test_clean_rows_are_shuffled_once_by_their_own_id(spark, small):
+    """Marks and flags come to the rows where these lie once their copies are removed."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        ws = Workspace(spark, small)
+        for df, key in ((ws.clean_incidents(), "incident_id"), (ws.clean_actions(), "action_id")):
+            found = _below(df, f"SortMergeJoin [{key}")
+            assert "HashAggregate" in found[-1] and not any("Exchange" in line for line in found), found
+    finally:
+        spark.conf.set(setting, usual)
