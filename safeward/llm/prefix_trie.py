@@ -74,7 +74,8 @@ def splitters(sample: list[tuple[bytes, int]], shards: int) -> list[tuple[bytes,
     work, total, cuts = 0, sum(len(p) // STEP + 1 for p, _ in sample), []
     for before, (path, key) in zip(sample, sample[1:], strict=False):
         work += len(before[0]) // STEP + 1
-        if work * shards >= total * (len(cuts) + 1):
+        half = (len(path) // STEP + 1) / 2  # cut here if that is nearer to an even share than after this path
+        if (work + half) * shards >= total * (len(cuts) + 1):
             same = before[0] == path
             cuts.append((path, key) if same else (path[:(_shared(before[0], path) + 1) * STEP], -2**63))
     return cuts

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from safeward.functions.exprs import from_code, to_code
 from safeward.operators import cleaning
 
 
@@ -164,3 +165,13 @@ def test_no_harm_phrase(spark):
     df = _rows(spark, ["Checked, No Harm found", "NO HARM.", "noharm", None], "d string")
     got = [r[0] for r in df.select(cleaning.contains_phrase(F.col("d"))).collect()]
     assert got == [True, True, False, False]
+
+
+def test_words_survive_as_one_number(spark):
+    words = {"a": ("x", "y"), "b": ("low", "high", "x")}
+    rows = [(a, b) for a in (None, *words["a"]) for b in (None, *words["b"])]
+    df = spark.createDataFrame(rows, "a string, b string").select(to_code(words).alias("code"))
+    assert df.distinct().count() == len(rows)
+    assert [tuple(r) for r in df.select(*(c.alias(n) for n, c in from_code(F.col("code"), words).items())).collect()] == rows
+    with pytest.raises(Exception, match="unexpected b: y"):
+        spark.createDataFrame([("x", "y")], "a string, b string").select(to_code(words)).collect()
