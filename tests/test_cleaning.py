@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from safeward.functions.exprs import from_code, to_code
+from safeward.functions.exprs import DATES, SECONDS, from_code, to_code
 from safeward.operators import cleaning
 
 
@@ -175,3 +175,19 @@ def test_words_survive_as_one_number(spark):
     assert [tuple(r) for r in df.select(*(c.alias(n) for n, c in from_code(F.col("code"), words).items())).collect()] == rows
     with pytest.raises(Exception, match="unexpected b: y"):
         spark.createDataFrame([("x", "y")], "a string, b string").select(to_code(words)).collect()
+
+
+def test_times_and_dates_travel_as_one_number(spark):
+    columns = {"flag": ("missing",), "t": SECONDS}
+    at = ["0000-01-01 00:00:00", "0099-12-31 23:59:59", "1969-12-31 23:59:59", "2024-02-29 07:08:09",
+          "9999-12-31 23:59:59", None]
+    df = spark.createDataFrame([(None, t) for t in at] + [("missing", None)], "flag string, t string").select(
+        "flag", F.col("t").cast("timestamp_ntz"), F.col("t").cast("date").alias("day"))
+    coded = df.select("*", to_code(columns).alias("code"), to_code({"day": DATES}).alias("day_code"))
+    assert dict(coded.dtypes)["code"] == dict(coded.dtypes)["day_code"] == "bigint"
+    back = from_code(F.col("code"), columns) | from_code(F.col("day_code"), {"day": DATES})
+    assert coded.filter(~(F.col("flag").eqNullSafe(back["flag"]) & F.col("t").eqNullSafe(back["t"])
+                          & F.col("day").eqNullSafe(back["day"]))).count() == 0
+    assert coded.select("code", "day_code").distinct().count() == len(at) + 1
+    with pytest.raises(ValueError):
+        to_code({"t": SECONDS, "u": SECONDS})

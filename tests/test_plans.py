@@ -76,3 +76,15 @@ def test_clean_rows_are_shuffled_once_by_their_own_id(spark, small):
             assert "HashAggregate" in found[-1] and not any("Exchange" in line for line in found), found
     finally:
         spark.conf.set(setting, usual)
+
+
+def test_incident_ids_are_shuffled_once_to_find_orphans(spark, small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = _plan(Workspace(spark, small).clean_actions())
+    finally:
+        spark.conf.set(setting, usual)
+    # One shuffle of the incidents' ids and one of those that actions name.
+    assert plan.count("Exchange hashpartitioning(incident_id") == 2, plan

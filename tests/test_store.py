@@ -91,3 +91,21 @@ def test_report_pack_holds_every_report(spark, small):
         rows = written.collect()
         assert len(rows) == r.row_count, r.report
         assert not compare.diff(rows, alone.collect()), r.report
+
+
+def test_duplicates_can_be_read_apart(spark, small):
+    out = tempfile.mkdtemp(prefix="safeward-apart-")
+    store.rebuild_clean_tables(spark, small, out, duplicates_apart=True)
+    inc = tables.read_table(spark, out, "incidents", INCIDENTS)
+    assert not compare.diff(inc.collect(), Workspace(spark, small).clean_incidents().collect())
+    listed = tables.read_apart(spark, out, "incidents", store.LISTED)
+    pointed = {r.duplicate_of_incident_id for r in inc.collect()} - {None}
+    wanted = [r for r in inc.collect() if r.suspected_duplicate or r.incident_id in pointed]
+    assert 0 < len(wanted) < inc.count() / 2 and not compare.diff(listed.collect(), wanted)
+
+
+def test_empty_table_keeps_its_columns(spark):
+    out = tempfile.mkdtemp(prefix="safeward-empty-")
+    tables.write_table(spark.range(0).withColumn("odd", F.lit(True)), out, "t", apart="odd")
+    assert tables.read_table(spark, out, "t").columns == ["id"]
+    assert tables.read_apart(spark, out, "t", "odd").count() == 0
