@@ -65,10 +65,14 @@ def repeated_spans(docs: DataFrame, min_words: int = 30, key: str = "doc_id",
     place = F.struct(F.col("key").isNull().alias("none"), "key", "text_hash", "unit")
     first = stored_rows(
         rows.groupBy("low", "high")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter(F.col("first") != F.col("last")).drop("last"), "repeated-passages")
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .filter(F.col("n") > 1).drop("n"), "repeated-passages")
+    # Digests hardly compress and neither side is bounded, so both are always shuffled.
+    # What is left then moves once, by document, for all the steps that follow.
     later = (
-        rows.join(first, ["low", "high"]).filter(place != F.col("first"))
+        rows.join(first.hint("merge"), ["low", "high"]).filter(place != F.col("first"))
+        .select("key", "text_hash", "unit", "start", "end", "words")
+        .repartition("key", "text_hash")
         .groupBy("key", "text_hash", "unit")
         .agg(*(F.first(c).alias(c) for c in ("start", "end", "words")))
     )
@@ -104,7 +108,7 @@ def without_repeats(docs: DataFrame, min_words: int = 30, key: str = "doc_id",
             F.concat(F.col("removed.start"), F.array(F.char_length(text))).alias("to")),
         lambda s: F.substring(F.col(text), s["from"] + 1, s["to"] - s["from"]))
     return (
-        rows.join(cuts, same, "left").drop(cuts["key"], cuts["text_hash"])
+        rows.join(cuts.hint("merge"), same, "left").drop(cuts["key"], cuts["text_hash"])
         .withColumn(text, F.when(F.col("removed").isNull(), F.col(text))
                     .otherwise(F.array_join(stays, "")))
         .withColumn("removed", F.coalesce(

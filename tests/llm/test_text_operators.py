@@ -48,6 +48,13 @@ def test_repeated_passages(spark):
     assert repeated_passages.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_move_alike_at_any_size(spark):
+    docs = spark.createDataFrame([(1, "One line.\nAnother."), (2, "One line.")], "doc_id long, text string")
+    for found, shuffles in ((repeated_passages.repeated_spans(docs), 3), (repeated_passages.without_repeats(docs), 2)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == shuffles
+
+
 def _repeated(words, size=8):
     windows = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
     inside = {i + n for i, w in enumerate(windows) if windows.count(w) > 1 for n in range(size)}
