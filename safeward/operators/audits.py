@@ -83,15 +83,16 @@ def audit_primary_keys(named: Mapping[str, DataFrame],
 def reference_violations(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Non-NULL child values, and those that equal no parent key.
 
-    Rows are counted per value before the join, so a frequent value meets it once.
+    Both sides are counted per value in one aggregate, so nothing is sorted or joined and
+    a frequent value is reduced before it is shuffled.
     """
-    values = (child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count("*").alias("_rows")))
-    parents = parent.select(F.col(key).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    found = values.join(parents.withColumn("_found", F.lit(True)), "_v", "left")
-    return found.agg(
+    values = child.select(F.col(column).alias("_v"), F.lit(1).alias("_rows"), F.lit(False).alias("_found"))
+    parents = parent.select(F.col(key).alias("_v"), F.lit(0).alias("_rows"), F.lit(True).alias("_found"))
+    per_value = (values.unionByName(parents).filter(F.col("_v").isNotNull())
+                 .groupBy("_v").agg(F.sum("_rows").alias("_rows"), F.bool_or("_found").alias("_found")))
+    return per_value.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_checked"),
-        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0)).alias("violations"),
+        F.coalesce(F.sum(F.when(~F.col("_found"), F.col("_rows"))), F.lit(0)).alias("violations"),
     )
 
 

@@ -19,6 +19,19 @@ def test_foreign_key_violations(spark):
     assert (r.table_name, r.rule, r.rows_checked, r.violations) == ("c", "c.p->par", 4, 1)
 
 
+def test_references_are_checked_without_sorting(spark):
+    ids = spark.range(100).withColumnRenamed("id", "p")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with parents of any size
+    try:
+        checked = audits.reference_violations(ids, "p", ids.filter("p < 90"), "p")
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Sort " not in plan
+        assert tuple(checked.first()) == (100, 10)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_domain_violations(spark):
     inc = spark.createDataFrame([("missing", "fall"), ("bogus", "Fall"), (None, None)],
                                 "event_ts_flag string, category string")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from safeward.operators import duplicates
 from safeward.plans import jobs, trends
 from safeward.plans.workspace import Workspace
@@ -88,3 +90,10 @@ def test_incident_ids_are_shuffled_once_to_find_orphans(spark, small):
         spark.conf.set(setting, usual)
     # One shuffle of the incidents' ids and one of those that actions name.
     assert plan.count("Exchange hashpartitioning(incident_id") == 2, plan
+
+
+def test_clean_rows_are_not_packed_into_few_partitions(spark, small):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ws = Workspace(spark, small)
+    for rows in (ws.clean_incidents(), ws.clean_actions()):
+        assert rows.groupBy(F.spark_partition_id()).count().count() == parts > 1
